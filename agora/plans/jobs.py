@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import (integrity, lookups, metrics, mutations, rankings, relations,
-                             reviews)
+from agora.operators import (graphs, integrity, lookups, metrics, mutations, rankings,
+                             relations, reviews, similarity, sketches, social, threads)
+from agora.plans import reports
 from agora.session import scratch_path
 from agora.sources import io
 from agora.sources.forum import load_forum, read_table
+from agora.streaming import counts as stream_counts
+from agora.streaming import reviews as stream_reviews
 
 # Default parameters. Question 1 and member 2 are the busiest keys of the forum.
 DEFAULT_USER_ID = 2
@@ -336,3 +339,103 @@ def review_rating_summary(spark, base_dir):
 def review_late_arrivals(spark, base_dir):
     return reviews.review_late_arrivals(read_table(spark, base_dir, "reviews"),
                                         DEFAULT_LATE_THRESHOLD_US)
+
+
+# Reports.
+def user_activity_summary(spark, base_dir):
+    return reports.user_activity_summary(_forum(spark, base_dir))
+
+
+def question_engagement(spark, base_dir):
+    return reports.question_engagement(_forum(spark, base_dir))
+
+
+def unanswered_questions(spark, base_dir):
+    return reports.unanswered_questions(_forum(spark, base_dir))
+
+
+# Likes and follows between members.
+def self_likes(spark, base_dir):
+    return social.self_likes(_forum(spark, base_dir))
+
+
+def mutual_likes(spark, base_dir):
+    return social.mutual_likes(_forum(spark, base_dir))
+
+
+def follow_reply_counts(spark, base_dir):
+    return social.follow_reply_counts(_forum(spark, base_dir))
+
+
+# Threads and member graphs.
+def reply_depth(spark, base_dir):
+    return threads.reply_depth(_forum(spark, base_dir))
+
+
+def reply_descendants(spark, base_dir):
+    return threads.reply_descendants(_forum(spark, base_dir))
+
+
+def thread_sizes(spark, base_dir):
+    return threads.thread_sizes(_forum(spark, base_dir))
+
+
+def reply_cycles(spark, base_dir):
+    return threads.reply_cycles(_forum(spark, base_dir))
+
+
+def user_reply_components(spark, base_dir):
+    return graphs.user_reply_components(_forum(spark, base_dir))
+
+
+def user_influence_rank(spark, base_dir):
+    return graphs.user_influence_rank(_forum(spark, base_dir))
+
+
+# Approximate answers.
+def approx_distinct_likers(spark, base_dir):
+    return sketches.approx_distinct_likers(_forum(spark, base_dir))
+
+
+def approx_heavy_questions(spark, base_dir):
+    return sketches.approx_heavy_questions(_forum(spark, base_dir))
+
+
+def approx_like_count_quantiles(spark, base_dir):
+    return sketches.approx_like_count_quantiles(_forum(spark, base_dir))
+
+
+def near_duplicate_questions(spark, base_dir):
+    return similarity.near_duplicate_questions(_forum(spark, base_dir))
+
+
+# Streams: each run gets a fresh output and checkpoint folder.
+def review_card_stream(spark, base_dir):
+    return stream_reviews.review_card_stream(spark, base_dir, scratch_path(spark, "cards"))
+
+
+def review_dedup_stream(spark, base_dir):
+    return stream_reviews.review_dedup_stream(spark, base_dir, scratch_path(spark, "dedup"))
+
+
+def review_daily_stream(spark, base_dir):
+    return stream_reviews.review_daily_stream(spark, base_dir, scratch_path(spark, "daily"))
+
+
+def approx_daily_reviewers(spark, base_dir):
+    return stream_reviews.approx_daily_reviewers(spark, base_dir,
+                                                 scratch_path(spark, "reviewers"))
+
+
+def like_count_stream(spark, base_dir):
+    return stream_counts.like_count_stream(spark, base_dir, scratch_path(spark, "like-counts"))
+
+
+def follow_count_stream(spark, base_dir):
+    return stream_counts.follow_count_stream(spark, base_dir,
+                                             scratch_path(spark, "follow-counts"))
+
+
+def most_liked_stream(spark, base_dir):
+    return stream_counts.most_liked_stream(spark, base_dir, scratch_path(spark, "board"),
+                                           DEFAULT_TOP_N)
