@@ -194,3 +194,62 @@ def reply_cycles(forum: Forum, max_rounds: int = 64) -> DataFrame:
     lengths = state.groupBy("low").agg(F.count(F.lit(1)).alias("cycle_length"))
     return state.join(lengths, "low").select(
         "reply_id", F.col("low").alias("cycle_id"), F.col("cycle_length").cast("int"))
+
+
+# The same answers as recursive SQL over the replies table. Each walk is
+# bounded by the number of replies, so a cycle ends the recursion too.
+REPLY_DESCENDANTS_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT id, parent_id FROM replies),
+links AS (SELECT c.id AS child, c.parent_id AS parent FROM nodes c JOIN nodes p ON p.id = c.parent_id),
+walk(ancestor_id, descendant_id, distance) AS (
+  SELECT parent, child, 1 FROM links
+  UNION ALL
+  SELECT l.parent, w.descendant_id, w.distance + 1 FROM walk w JOIN links l ON l.child = w.ancestor_id
+  WHERE w.distance < (SELECT count(*) FROM nodes))
+SELECT ancestor_id, descendant_id, CAST(min(distance) AS INT) AS distance
+FROM walk WHERE ancestor_id <> descendant_id GROUP BY ancestor_id, descendant_id
+"""
+
+REPLY_DEPTH_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT id, parent_id, question_id FROM replies),
+bound AS (SELECT count(*) AS n FROM nodes),
+walk(reply_id, cur, steps) AS (
+  SELECT id, id, 0 FROM nodes
+  UNION ALL
+  SELECT w.reply_id, p.id, w.steps + 1 FROM walk w JOIN nodes c ON c.id = w.cur
+  JOIN nodes p ON p.id = c.parent_id WHERE w.steps < (SELECT n FROM bound)),
+ends AS (SELECT reply_id, max(steps) AS steps, arg_max(cur, steps) AS last FROM walk GROUP BY reply_id)
+SELECT r.id AS reply_id, r.question_id,
+       CASE WHEN e.steps >= b.n THEN NULL ELSE CAST(e.steps AS INT) END AS depth,
+       CASE WHEN e.steps >= b.n THEN NULL ELSE e.last END AS root_id,
+       CASE WHEN e.steps >= b.n THEN TRUE ELSE l.parent_id IS NOT NULL END AS broken
+FROM nodes r JOIN ends e ON e.reply_id = r.id JOIN nodes l ON l.id = e.last CROSS JOIN bound b
+"""
+
+THREAD_SIZES_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT id, parent_id, question_id, author_id FROM replies),
+walk(root_id, reply_id, d) AS (
+  SELECT id, id, 0 FROM nodes WHERE parent_id IS NULL
+  UNION ALL
+  SELECT w.root_id, c.id, w.d + 1 FROM walk w JOIN nodes c ON c.parent_id = w.reply_id)
+SELECT t.id AS root_id, t.question_id, count(*) AS size, CAST(max(w.d) AS INT) AS max_depth,
+       count(DISTINCT n.author_id) AS authors
+FROM walk w JOIN nodes n ON n.id = w.reply_id JOIN nodes t ON t.id = w.root_id
+GROUP BY t.id, t.question_id
+"""
+
+REPLY_CYCLES_SQL = """
+WITH RECURSIVE nodes AS (SELECT DISTINCT id, parent_id FROM replies),
+links AS (SELECT c.id AS child, c.parent_id AS parent FROM nodes c JOIN nodes p ON p.id = c.parent_id),
+walk(ancestor_id, descendant_id, distance) AS (
+  SELECT parent, child, 1 FROM links
+  UNION ALL
+  SELECT l.parent, w.descendant_id, w.distance + 1 FROM walk w JOIN links l ON l.child = w.ancestor_id
+  WHERE w.distance < (SELECT count(*) FROM nodes)),
+on_cycle AS (SELECT descendant_id AS reply_id, min(distance) AS cycle_length FROM walk
+             WHERE ancestor_id = descendant_id GROUP BY descendant_id)
+SELECT c.reply_id, min(w.ancestor_id) AS cycle_id, CAST(c.cycle_length AS INT) AS cycle_length
+FROM on_cycle c JOIN walk w ON w.descendant_id = c.reply_id
+JOIN on_cycle a ON a.reply_id = w.ancestor_id
+GROUP BY c.reply_id, c.cycle_length
+"""

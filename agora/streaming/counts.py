@@ -100,3 +100,15 @@ def most_liked_stream(spark: SparkSession, base_dir: str, out_dir: str, n: int =
     text = questions.select("id", "title", "body", "author_id")
     return (text.join(board, "id").dropDuplicates(["id"])
             .select("rank", "id", "title", "body", "author_id", "number_of_likes"))
+
+
+# The final tables of the count streams, stated as SQL over the whole table.
+LIKE_COUNT_SQL = """
+SELECT question_id, count(DISTINCT id) AS number_of_likes FROM question_likes
+WHERE question_id IS NOT NULL GROUP BY question_id
+"""
+
+FOLLOW_COUNT_SQL = """
+SELECT question_id, count(DISTINCT id) AS number_of_follows FROM question_follows
+WHERE question_id IS NOT NULL GROUP BY question_id
+"""

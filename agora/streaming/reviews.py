@@ -85,3 +85,17 @@ def approx_daily_reviewers(spark: SparkSession, base_dir: str, out_dir: str, lg_
              .trigger(availableNow=True).start())
     run_available(query, timeout_s)
     return latest_per_key(spark, log, ["day"], ["estimated_names"])
+
+
+# The final tables of the streams above, stated as SQL over the whole table.
+REVIEW_DEDUP_SQL = """
+SELECT DISTINCT review_id, submitted_at, name, rating, expertise, review FROM reviews
+"""
+
+REVIEW_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT review_id, submitted_at, rating FROM reviews)
+SELECT CAST(submitted_at AS DATE) AS day, count(*) AS reviews,
+       count(CASE WHEN rating BETWEEN 1 AND 5 THEN 1 END) AS rated,
+       avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS avg_rating
+FROM r GROUP BY 1
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -32,6 +33,9 @@ def _norm(value):
         return tuple(_norm(v) for v in value)
     if isinstance(value, pd.Timestamp):
         return value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, datetime.date) and not isinstance(value, datetime.datetime):
+        # DuckDB hands DATE columns to pandas as midnight timestamps.
+        return datetime.datetime(value.year, value.month, value.day)
     try:
         if pd.isna(value):
             return None
