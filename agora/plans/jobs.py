@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import (graphs, integrity, lookups, metrics, mutations, rankings,
+from agora.operators import (cooccurrence, graphs, integrity, lookups, metrics, mutations, rankings,
                              relations, reviews, similarity, sketches, social, threads)
 from agora.plans import reports
 from agora.session import scratch_path
@@ -367,6 +367,10 @@ def follow_reply_counts(spark, base_dir):
     return social.follow_reply_counts(_forum(spark, base_dir))
 
 
+def co_liked_questions(spark, base_dir):
+    return cooccurrence.co_liked_questions(_forum(spark, base_dir))
+
+
 # Threads and member graphs.
 def reply_depth(spark, base_dir):
     return threads.reply_depth(_forum(spark, base_dir))
