@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import (cooccurrence, graphs, integrity, lookups, metrics, mutations, rankings,
-                             relations, reviews, similarity, sketches, social, threads)
+from agora.operators import (cooccurrence, graphs, integrity, lookups, metrics, mutations,
+                             rankings, rating_model, relations, reviews, similarity, sketches,
+                             social, threads)
 from agora.plans import reports
 from agora.session import scratch_path
 from agora.sources import io
@@ -413,6 +414,12 @@ def near_duplicate_questions(spark, base_dir):
     return similarity.near_duplicate_questions(_forum(spark, base_dir))
 
 
+# Learned models: the trained pipeline is saved under the checkpoint root.
+def review_rating_model(spark, base_dir):
+    return rating_model.review_rating_model(read_table(spark, base_dir, "reviews"),
+                                            scratch_path(spark, "rating-model"))
+
+
 # Streams: each run gets a fresh output and checkpoint folder.
 def review_card_stream(spark, base_dir):
     return stream_reviews.review_card_stream(spark, base_dir, scratch_path(spark, "cards"))
