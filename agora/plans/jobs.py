@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators import (cooccurrence, graphs, integrity, lookups, metrics, mutations,
-                             rankings, rating_model, relations, reviews, similarity, sketches,
-                             social, threads)
+                             rankings, rating_model, recommendations, relations, reviews,
+                             similarity, sketches, social, threads)
 from agora.plans import reports
 from agora.session import scratch_path
 from agora.sources import io
@@ -414,6 +414,10 @@ def near_duplicate_questions(spark, base_dir):
     return similarity.near_duplicate_questions(_forum(spark, base_dir))
 
 
+def question_recommendations(spark, base_dir):
+    return recommendations.question_recommendations(_forum(spark, base_dir))
+
+
 # Learned models: the trained pipeline is saved under the checkpoint root.
 def review_rating_model(spark, base_dir):
     return rating_model.review_rating_model(read_table(spark, base_dir, "reviews"),
