@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import (cooccurrence, graphs, integrity, lookups, metrics, mutations,
-                             rankings, rating_model, recommendations, relations, reviews,
-                             similarity, sketches, social, threads)
+from agora.operators import (cooccurrence, count_merge, graphs, integrity, lookups, metrics,
+                             mutations, rankings, rating_model, recommendations, relations,
+                             reviews, similarity, sketches, social, threads)
 from agora.plans import reports
 from agora.session import scratch_path
 from agora.sources import io
@@ -418,6 +418,12 @@ def question_recommendations(spark, base_dir):
     return recommendations.question_recommendations(_forum(spark, base_dir))
 
 
+def like_counts_merge(spark, base_dir):
+    return count_merge.like_counts_merge(spark, read_table(spark, base_dir, "question_likes"),
+                                         read_table(spark, base_dir, "edge_drafts"),
+                                         scratch_path(spark, "like-count-table"))
+
+
 # Learned models: the trained pipeline is saved under the checkpoint root.
 def review_rating_model(spark, base_dir):
     return rating_model.review_rating_model(read_table(spark, base_dir, "reviews"),
