@@ -253,3 +253,59 @@ FROM on_cycle c JOIN walk w ON w.descendant_id = c.reply_id
 JOIN on_cycle a ON a.reply_id = w.ancestor_id
 GROUP BY c.reply_id, c.cycle_length
 """
+
+
+def question_thread_export(forum: Forum) -> DataFrame:
+    """Every question with its reply tree, one row per reply in tree order.
+
+    The tree is carried by ``path``: the ids from the top-level reply down to
+    the reply itself, so sorting by (question_id, path) lists each thread
+    depth first, every reply right after its parent, the way a nested
+    document reads. A question without replies gets one row with NULL reply
+    columns. Author names come from users (NULL when the author is unknown).
+    Replies whose walk never reaches a top-level reply (a missing parent or a
+    cycle) are exported at the top of their question with the part of the
+    path that exists.
+
+    Keeping one row per reply, instead of one nested value per question,
+    means no question's thread is ever gathered into a single row or task;
+    ``write_thread_export`` writes the rows range-partitioned in that order.
+    """
+    nodes = _nodes(forum)
+    pairs = reply_descendants(forum)
+    ancestors = (pairs.groupBy("descendant_id")
+                 .agg(F.sort_array(F.collect_list(F.struct(F.col("distance"),
+                                                           F.col("ancestor_id"))), asc=False)
+                      .alias("up")))
+    names = forum.users.select(F.col("id").alias("author_id"), "name").dropDuplicates(["author_id"])
+    replies = (nodes.join(ancestors, nodes["id"] == ancestors["descendant_id"], "left")
+               .select(F.col("id").alias("reply_id"), "question_id", "parent_id", "author_id",
+                       F.concat(F.coalesce(F.transform("up", lambda s: s["ancestor_id"]),
+                                           F.array().cast("array<bigint>")),
+                                F.array(F.col("id"))).alias("path"))
+               .join(names, "author_id", "left")
+               .join(forum.replies.select(F.col("id").alias("reply_id"), "body")
+                     .dropDuplicates(["reply_id"]), "reply_id")
+               .select("question_id", "reply_id", "parent_id",
+                       (F.size("path") - 1).alias("depth"), "path",
+                       F.col("author_id").alias("reply_author_id"),
+                       F.col("name").alias("reply_author_name"),
+                       F.col("body").alias("reply_body")))
+    questions = (forum.questions.dropDuplicates(["id"])
+                 .join(names, "author_id", "left")
+                 .select(F.col("id").alias("question_id"), "title",
+                         F.col("body").alias("question_body"),
+                         F.col("author_id").alias("question_author_id"),
+                         F.col("name").alias("question_author_name")))
+    return questions.join(replies, "question_id", "left").select(
+        "question_id", "title", "question_body", "question_author_id", "question_author_name",
+        "reply_id", "parent_id", "depth", "path", "reply_author_id", "reply_author_name",
+        "reply_body")
+
+
+def write_thread_export(export: DataFrame, path: str, files: int = 200) -> None:
+    """Write the export as JSON lines in thread order, range-partitioned so a
+    very large thread is split over several files."""
+    (export.repartitionByRange(files, "question_id", "path")
+     .sortWithinPartitions("question_id", "path")
+     .write.mode("overwrite").json(path))

@@ -389,6 +389,10 @@ def reply_cycles(spark, base_dir):
     return threads.reply_cycles(_forum(spark, base_dir))
 
 
+def question_thread_export(spark, base_dir):
+    return threads.question_thread_export(_forum(spark, base_dir))
+
+
 def user_reply_components(spark, base_dir):
     return graphs.user_reply_components(_forum(spark, base_dir))
 
