@@ -2,7 +2,7 @@
 
 Parquet files carry their own schema, but Spark reads every column as
 nullable and would silently fill a missing column with NULLs. The schemas
-here are the contract: readers check files against them and writers produce
+here are binding: readers check files against them and writers produce
 exactly these columns, in this order, with these types.
 """
 
