@@ -19,18 +19,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from agora.session import is_directory
+from agora.sources.forum import table_path
 from agora.sources.schemas import ALL_SCHEMAS
 
 
 def read_stream(spark: SparkSession, base_dir: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of one table under ``base_dir`` with its declared schema."""
-    reader = (spark.readStream.schema(ALL_SCHEMAS[table])
-              .option("pathGlobFilter", f"{table}.parquet")
-              .option("recursiveFileLookup", "false"))
+    """Stream the Parquet files of one table under ``base_dir`` with its declared schema.
+
+    ``<table>.parquet`` may be a folder of part files, to which new files are
+    added as data arrives (each new file is picked up once), or a single
+    file.
+    """
+    path = table_path(base_dir, table)
+    reader = spark.readStream.schema(ALL_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return (reader.option("pathGlobFilter", f"{table}.parquet")
+            .option("recursiveFileLookup", "false").parquet(base_dir))
 
 
 def run_available(query: StreamingQuery, timeout_s: float = 600.0) -> None:
