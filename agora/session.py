@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -40,12 +40,15 @@ def build_session(master: str = "local[*]", app_name: str = "agora",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a shared file system. Only when it is
-    unset (a local session, a test) is a fresh local folder made and set.
+    On a cluster this must be set to a shared file system; without it the job
+    stops with an error. Only a local session (a test, a laptop) gets a fresh
+    local folder instead.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="agora-ckpt-"))
         configured = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():
@@ -65,10 +68,6 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-def exists_local(path: str) -> bool:
-    return os.path.exists(local_path(path))
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -83,3 +82,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made, on whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(
+        hadoop_path, True)
