@@ -110,10 +110,9 @@ def _end_of_mix(timed: DataFrame, max_passes: int) -> float:
     if not total.words:
         return 0.0
     bins = -(-total.rows // ROWS_PER_RANGE)
-    # A copy that starts after time 1 is never reached: by then every target is served.
     copies = (timed.withColumn("p", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1))))
               .withColumn("time", F.col("finish_time") + F.col("p") * F.col("pass_time"))
-              .where("size > 0 AND time - size / target < 1")
+              .where("size > 0 AND target > 0")
               .withColumn("bin", F.floor(F.col("time") * bins)))
     sums = (copies.groupBy("bin").agg(F.sum("size").alias("words"), F.max("time").alias("time"))
             .withColumn("so_far", F.sum("words").over(Window.orderBy("bin"))))
