@@ -63,8 +63,8 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     epsilon = float(np.sqrt(2 - 2 * cosine)) + 1e-9
 
     label = distinct.schema["label"].dataType.simpleString()
-    placed = distinct.mapInArrow(_placer(basis, epsilon), f"id long, label {label}, copies long, dims int, "
-                                 "cell array<int>, lead binary, unit binary")
+    placed = store.keep(distinct.mapInArrow(_placer(basis, epsilon), f"id long, label {label}, copies long, dims int, "
+                                 "cell array<int>, lead binary, unit binary"))
     order = ["label", "dims", "cell", "id"]
     blocks = store.keep(placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
         _pack, f"block long, label {label}, dims int, low array<double>, high array<double>, "

@@ -130,12 +130,13 @@ def mixed_documents(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id") ->
     """The documents the plan takes, one row per copy, sorted by virtual finish time.
 
     Keeps the columns of ``docs`` and adds ``mix_time``. Rows of a null id or
-    of an id outside the plan are left out; a repeated id counts once.
+    of an id outside the plan are left out. Rows repeated under one id share a
+    plan and are all taken, so remove them before.
     """
     taken = (plan.where("copies > 0").dropDuplicates([id_col])
              .select(F.col(id_col).alias("_mix_id"),
                      F.transform(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1),
                                  lambda p: F.col("finish_time") + p * F.col("pass_time")).alias("_times")))
-    once = docs.join(taken, docs[id_col] == taken["_mix_id"]).dropDuplicates(["_mix_id"])
-    return (once.select(*[once[c] for c in docs.columns], "_mix_id", F.explode("_times").alias("mix_time"))
+    found = docs.join(taken, docs[id_col] == taken["_mix_id"])
+    return (found.select(*[docs[c] for c in docs.columns], "_mix_id", F.explode("_times").alias("mix_time"))
             .orderBy("mix_time", "_mix_id").drop("_mix_id"))
