@@ -42,8 +42,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
 def _roots(store: StepTables, pairs: DataFrame) -> DataFrame:
     """``u`` and the end of its chain of lowest neighbours, as ``root``."""
-    roots = store.keep(pairs.groupBy("u").agg(F.min("v").alias("low"))
-                       .select("u", F.least("u", "low").alias("root")))
+    roots = store.keep(pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("root")))
     while True:
         ahead = roots.select(F.col("u").alias("root"), F.col("root").alias("next"))
         jumped = store.keep(roots.join(ahead, "root").selectExpr(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from agora.operators.components import connected_components
 from agora.session import checkpoint_root
 from agora.sources.forum import Forum
 
@@ -43,42 +44,20 @@ def reply_links(forum: Forum) -> DataFrame:
                         & (F.col("src") != F.col("dst")))
 
 
-def user_reply_components(forum: Forum, max_rounds: int = 200) -> DataFrame:
+def user_reply_components(forum: Forum) -> DataFrame:
     """Connected groups of members who reply to one another, directly or not.
 
-    Min-label propagation with pointer jumping: every round a member takes
-    the lowest label among itself and its neighbours, then the label of its
-    label. At the fixed point each group carries its lowest member id.
-    Aggregations combine partially, so a member with very many neighbours
-    is one row per task before each shuffle.
+    Each group carries its lowest member id, however long its chains are.
     """
-    links = reply_links(forum)
-    edges = _materialize(links.select(F.least("src", "dst").alias("a"),
-                                      F.greatest("src", "dst").alias("b")).distinct())
-    both = edges.select(F.col("a").alias("v"), F.col("b").alias("u")).unionByName(
-        edges.select(F.col("b").alias("v"), F.col("a").alias("u")))
-    both = _materialize(both)
-    labels = _materialize(both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label")))
-    for _ in range(max_rounds):
-        spread = (both.join(labels.withColumnRenamed("v", "u").withColumnRenamed("label", "nl"), "u")
-                  .groupBy("v").agg(F.min("nl").alias("nl")))
-        merged = labels.join(spread, "v", "left").select(
-            "v", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        hop = merged.select(F.col("v").alias("label"), F.col("label").alias("hop"))
-        jumped = _materialize(merged.join(hop, "label", "left").select(
-            "v", F.least("label", F.coalesce("hop", "label")).alias("label")))
-        changed = jumped.join(labels, ["v", "label"], "left_anti").count()
-        labels = jumped
-        if changed == 0:
-            break
+    labels = connected_components(reply_links(forum)).select(
+        F.col("node").alias("v"), F.col("component").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("v").alias("user_id"),
                                                F.col("label").alias("component_id"),
                                                F.col("size").cast("long"))
 
 
-def user_influence_rank(forum: Forum, damping: float = 0.85, tol: float = 1e-12,
-                        max_rounds: int = 500) -> DataFrame:
+def user_influence_rank(forum: Forum, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
     """Stationary PageRank of the weighted reply graph, with a 1-based rank.
 
     Weights count distinct replies per (replier, replied) pair. Each round,
@@ -104,7 +83,7 @@ def user_influence_rank(forum: Forum, damping: float = 0.85, tol: float = 1e-12,
         return empty.withColumn("rank", F.lit(0).cast("long"))
     scores = _materialize(nodes.select("node", "has_out", F.lit(1.0 / count).alias("score")))
     base = (1.0 - damping) / count
-    for _ in range(max_rounds):
+    while True:
         dangling = scores.filter(F.col("has_out").isNull()).agg(F.sum("score")).first()[0] or 0.0
         passed = (shares.join(scores.select(F.col("node").alias("src"), "score"), "src")
                   .groupBy(F.col("dst").alias("node"))

@@ -45,9 +45,10 @@ def project_entity(df: DataFrame, entity: str) -> DataFrame:
     type; a missing one becomes a typed NULL; extra columns are dropped. Rows
     are neither added nor removed.
     """
-    present = set(df.columns)
-    return df.select([
-        (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+    # By position, since names that differ only in case are ambiguous to Spark.
+    place = {name: f"_{i}" for i, name in reversed(list(enumerate(df.columns)))}
+    return df.toDF(*[f"_{i}" for i in range(len(df.columns))]).select([
+        (F.col(place[f.name]) if f.name in place else F.lit(None)).cast(f.dataType).alias(f.name)
         for f in FORUM_SCHEMAS[entity].fields
     ])
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from agora.session import is_directory
 from agora.sources.forum import table_path
@@ -42,9 +43,15 @@ def read_stream(spark: SparkSession, base_dir: str, table: str,
             .option("recursiveFileLookup", "false").parquet(base_dir))
 
 
-def run_available(query: StreamingQuery, timeout_s: float = 600.0) -> None:
-    """Wait for an ``availableNow`` run to finish; raise if it failed or hung."""
-    finished = query.awaitTermination(timeout_s)
+def run_available(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait until an ``availableNow`` run ends; raise if it failed.
+
+    A first catch-up on a large table may take long, so there is no time limit
+    unless the caller sets one.
+    """
+    finished = True if timeout_s is None else query.awaitTermination(timeout_s)
+    if timeout_s is None:
+        query.awaitTermination()
     if not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout_s}s")
@@ -63,10 +70,13 @@ def changelog_writer(path: str):
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, key: list[str], columns: list[str]
-                   ) -> DataFrame:
-    """The newest row per key of a changelog table."""
-    log = spark.read.parquet(path)
+def latest_per_key(changes: DataFrame, path: str, key: list[str], columns: list[str]) -> DataFrame:
+    """The newest row per key of a changelog table with the columns of ``changes``.
+
+    The declared columns make a log without any row readable.
+    """
+    schema = StructType([*changes.schema.fields, StructField("batch_id", LongType())])
+    log = changes.sparkSession.read.schema(schema).parquet(path)
     latest = log.groupBy(*key).agg(
         F.max_by(F.struct(*columns), F.col("batch_id")).alias("row"))
     return latest.select(*key, *[F.col(f"row.{c}").alias(c) for c in columns])

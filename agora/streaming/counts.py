@@ -17,7 +17,7 @@ from agora.streaming.common import changelog_writer, latest_per_key, read_stream
 
 
 def _edge_count_stream(spark: SparkSession, base_dir: str, table: str, out: str, out_dir: str,
-                       timeout_s: float) -> DataFrame:
+                       timeout_s: float | None) -> DataFrame:
     counts = (read_stream(spark, base_dir, table).dropDuplicates(["id"])
               .filter(F.col("question_id").isNotNull())
               .groupBy("question_id").agg(F.count(F.lit(1)).alias(out)))
@@ -26,18 +26,18 @@ def _edge_count_stream(spark: SparkSession, base_dir: str, table: str, out: str,
              .option("checkpointLocation", f"{out_dir}/_checkpoints/{table}_counts")
              .trigger(availableNow=True).start())
     run_available(query, timeout_s)
-    return latest_per_key(spark, log, ["question_id"], [out])
+    return latest_per_key(counts, log, ["question_id"], [out])
 
 
 def like_count_stream(spark: SparkSession, base_dir: str, out_dir: str,
-                      timeout_s: float = 600.0) -> DataFrame:
+                      timeout_s: float | None = None) -> DataFrame:
     """Running distinct like ids per non-NULL question id; questions need not exist."""
     return _edge_count_stream(spark, base_dir, "question_likes", "number_of_likes", out_dir,
                               timeout_s)
 
 
 def follow_count_stream(spark: SparkSession, base_dir: str, out_dir: str,
-                        timeout_s: float = 600.0) -> DataFrame:
+                        timeout_s: float | None = None) -> DataFrame:
     """Running distinct follow ids per non-NULL question id."""
     return _edge_count_stream(spark, base_dir, "question_follows", "number_of_follows", out_dir,
                               timeout_s)
@@ -77,7 +77,7 @@ def _board_writer(questions: DataFrame, path: str, n: int):
 
 
 def most_liked_stream(spark: SparkSession, base_dir: str, out_dir: str, n: int = 10,
-                      timeout_s: float = 600.0) -> DataFrame:
+                      timeout_s: float | None = None) -> DataFrame:
     """A live board of the n most liked existing questions, rewritten per batch.
 
     ``questions`` is read as a table; likes stream in with copies dropped.
@@ -93,9 +93,9 @@ def most_liked_stream(spark: SparkSession, base_dir: str, out_dir: str, n: int =
              .option("checkpointLocation", f"{out_dir}/_checkpoints/board")
              .trigger(availableNow=True).start())
     run_available(query, timeout_s)
-    log = spark.read.parquet(path)
+    log = spark.read.schema("id long, number_of_likes long, rank long, batch_id long").parquet(path)
     last = log.agg(F.max("batch_id")).first()[0]
-    board = F.broadcast(log.filter(F.col("batch_id") == last).select("rank", "id",
+    board = F.broadcast(log.filter(F.col("batch_id") == F.lit(last)).select("rank", "id",
                                                                      "number_of_likes"))
     text = questions.select("id", "title", "body", "author_id")
     return (text.join(board, "id").dropDuplicates(["id"])

@@ -16,7 +16,7 @@ from agora.streaming.common import changelog_writer, latest_per_key, read_stream
 
 
 def review_card_stream(spark: SparkSession, base_dir: str, out_dir: str,
-                       timeout_s: float = 600.0) -> DataFrame:
+                       timeout_s: float | None = None) -> DataFrame:
     """Append one display card per submission to ``out_dir/cards``; return the table.
 
     No deduplication and no event-time cutoff: redelivered, double-submitted
@@ -32,7 +32,7 @@ def review_card_stream(spark: SparkSession, base_dir: str, out_dir: str,
 
 
 def review_dedup_stream(spark: SparkSession, base_dir: str, out_dir: str,
-                        timeout_s: float = 600.0) -> DataFrame:
+                        timeout_s: float | None = None) -> DataFrame:
     """Append each distinct review id once to ``out_dir/reviews``; return the table.
 
     Double submits carry new review ids and are kept.
@@ -46,7 +46,7 @@ def review_dedup_stream(spark: SparkSession, base_dir: str, out_dir: str,
 
 
 def review_daily_stream(spark: SparkSession, base_dir: str, out_dir: str,
-                        timeout_s: float = 600.0) -> DataFrame:
+                        timeout_s: float | None = None) -> DataFrame:
     """Running reviews, rated reviews and mean valid rating per submission day.
 
     Days are calendar days of ``submitted_at`` as stored (no time-zone shift).
@@ -62,21 +62,21 @@ def review_daily_stream(spark: SparkSession, base_dir: str, out_dir: str,
              .option("checkpointLocation", f"{out_dir}/_checkpoints/daily")
              .trigger(availableNow=True).start())
     run_available(query, timeout_s)
-    return latest_per_key(spark, log, ["day"], ["reviews", "rated", "avg_rating"])
+    return latest_per_key(daily, log, ["day"], ["reviews", "rated", "avg_rating"])
 
 
 def approx_daily_reviewers(spark: SparkSession, base_dir: str, out_dir: str, lg_k: int = 14,
-                           timeout_s: float = 600.0) -> DataFrame:
+                           timeout_s: float | None = None) -> DataFrame:
     """Estimated distinct non-NULL reviewer names per submission day.
 
     Names are compared exactly (case and spaces matter; the blank name is a
-    name). Each day keeps one HLL sketch in the state store, a few bytes per
+    name, so hashes are counted: a sketch of strings skips blank ones). Each day keeps one HLL sketch in the state store, a few bytes per
     name while the day is small (where the estimate is exact) and at most
     2^lg_k registers (about 0.8% error at the default) once it is large.
     """
     daily = (read_stream(spark, base_dir, "reviews")
              .groupBy(F.to_date("submitted_at").alias("day"))
-             .agg(F.hll_sketch_agg(F.col("name"), lg_k).alias("sketch")))
+             .agg(F.hll_sketch_agg(F.when(F.col("name").isNotNull(), F.xxhash64("name")), lg_k).alias("sketch")))
     estimates = daily.select("day", F.hll_sketch_estimate("sketch").cast("long")
                              .alias("estimated_names"))
     log = f"{out_dir}/reviewers_log"
@@ -84,7 +84,7 @@ def approx_daily_reviewers(spark: SparkSession, base_dir: str, out_dir: str, lg_
              .option("checkpointLocation", f"{out_dir}/_checkpoints/reviewers")
              .trigger(availableNow=True).start())
     run_available(query, timeout_s)
-    return latest_per_key(spark, log, ["day"], ["estimated_names"])
+    return latest_per_key(estimates, log, ["day"], ["estimated_names"])
 
 
 # The final tables of the streams above, stated as SQL over the whole table.
