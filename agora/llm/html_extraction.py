@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from agora.llm.host_reputation import url_host
 from agora.llm.words import text_chunks
+from agora.sources.steps import StepTables
 
 SAMPLE_PAGES = 4
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -236,7 +237,8 @@ def host_wrappers(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     # One page per seed: a minimum per host needs no sorting of large hosts.
     drawn = named.where("id IS NOT NULL").groupBy("host").agg(F.array_distinct(F.array(*[
         F.min_by("id", F.xxhash64(F.lit(seed), "id")) for seed in range(sample_pages)])).alias("ids"))
-    sample = drawn.select("host", F.explode("ids").alias("id"))
+    # Written first: as a short list it travels to the pages, and the pages stay where they are.
+    sample = StepTables(pages.sparkSession, "sample-pages").keep(drawn.select("host", F.explode("ids").alias("id")))
     html = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html")).where("html IS NOT NULL")
     grouped = (html.join(sample, "id").dropDuplicates(["id"]).groupBy("host")
                .agg(F.sort_array(F.collect_list("html")).alias("pages")))
@@ -256,7 +258,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     wrapper; their pages are read by element roles alone. Pages without a host
     share one wrapper.
     """
-    wrappers = host_wrappers(pages, id_col, url_col, html_col)
+    wrappers = StepTables(pages.sparkSession, "wrappers").keep(host_wrappers(pages, id_col, url_col, html_col))
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                           url_host(F.col(url_col)).alias("host")).join(wrappers, "host", "left")
 
