@@ -1,47 +1,78 @@
-"""Upsert a stored per-question like-count table with a batch of new likes.
-
-The count table is Parquet partitioned by ``bucket = pmod(question_id, buckets)``.
-A merge rewrites only the buckets the batch touches, never the whole table:
-
-1. The batch is reduced to one row per question (its number of new likes),
-   and the touched buckets are the distinct buckets of those questions.
-2. The new contents of the touched buckets (stored counts plus batch counts,
-   new questions inserted) are written to a staging folder named by the
-   batch id. Reading the stored rows is a join on the bucket column, so
-   only touched bucket folders are scanned (partition pruning).
-3. The staged buckets replace the stored ones with dynamic partition
-   overwrite, and the batch id is appended to the applied-batches log.
-
-A batch whose id is in the log is skipped, so rerunning a batch is a no-op.
-If a run stops after staging but before the log entry, the next run with the
-same batch resumes from the staged copy instead of recomputing from the
-(possibly already updated) stored buckets, so no batch is ever counted twice.
-The batch id defaults to a fingerprint of the batch rows computed on the
-executors (a count and an order-free sum of row hashes).
+"""Keep a table of like counts per question up to date with batches of new likes.
+
+The table is a set of parts under one folder, with a log that says which count:
+
+- ``parts/<part>`` holds one row per question with a number of likes. The first
+  part is the initial table; each merged batch adds a small part of its own, so
+  stored files are never rewritten.
+- ``log`` gets one file when a part is complete. It names the part and the
+  batches that the part holds.
+
+Readers add up the parts named in the log. A run that stops early leaves a part
+without log entry, which nobody reads; its batch can be merged again at any
+time, also after other batches. A batch that is in the log already is skipped,
+and if two runs merge it at once, readers take one of its parts.
+
+``compact_counts`` sums the parts into a new one. It becomes the table's new base
+with its log entry; older files stay for readers still using them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.session import path_exists
+COUNT_SCHEMA = "question_id bigint, number_of_likes bigint"
+# generation: 0 for a batch, else the number of the base, counted up by compaction.
+# A base has one entry per batch it holds and one with a NULL batch_id.
+LOG_SCHEMA = "part string, generation int, batch_id string"
+
+
+def _add_part(root: str, counts: DataFrame) -> str:
+    part = uuid.uuid4().hex
+    counts.selectExpr("CAST(question_id AS bigint) AS question_id", "number_of_likes").write.parquet(
+        f"{root}/parts/{part}")
+    return part
+
+
+def _publish(root: str, part: str, generation: int, batch_ids: DataFrame) -> None:
+    """Log a complete part; a single file makes all its entries visible at once."""
+    (batch_ids.select(F.lit(part).alias("part"), F.lit(generation).alias("generation"), "batch_id")
+     .coalesce(1).write.mode("append").parquet(f"{root}/log"))
 
-DEFAULT_BUCKETS = 64
 
+def _read_log(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
 
-def _paths(root: str) -> dict[str, str]:
-    root = root.rstrip("/")
-    return {"counts": f"{root}/counts", "log": f"{root}/applied", "staged": f"{root}/staged"}
 
+def _base(log: DataFrame):
+    """The newest base: its part and generation."""
+    return log.where("generation > 0").orderBy(F.desc("generation"), "part").first()
 
-def create_count_table(likes: DataFrame, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the stored table: distinct like ids per non-NULL question_id."""
+
+def _counts_in(log: DataFrame, root: str) -> DataFrame:
+    """The counts of the newest base and of every batch it does not hold.
+
+    The names of these parts, one per batch since the last compaction, pass
+    through the driver; the counts do not.
+    """
+    base = _base(log)
+    held = log.where((F.col("part") == base["part"]) & F.col("batch_id").isNotNull()).select("batch_id")
+    later = (log.where("generation = 0").join(held, "batch_id", "left_anti")
+             .groupBy("batch_id").agg(F.min("part").alias("part")).collect())
+    paths = [f"{root}/parts/{part}" for part in [base["part"], *(row["part"] for row in later)]]
+    return (log.sparkSession.read.schema(COUNT_SCHEMA).parquet(*paths)
+            .groupBy("question_id").agg(F.sum("number_of_likes").alias("number_of_likes")))
+
+
+def create_count_table(likes: DataFrame, root: str) -> None:
+    """Start the table in a new folder: distinct like ids per non-NULL question_id."""
     counts = (likes.filter(F.col("question_id").isNotNull())
               .groupBy("question_id").agg(F.countDistinct("id").alias("number_of_likes")))
-    (counts.withColumn("bucket", F.pmod(F.col("question_id"), F.lit(buckets)).cast("int"))
-     .repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-     .parquet(_paths(root)["counts"]))
+    no_batch = likes.sparkSession.createDataFrame([(None,)], "batch_id string")
+    _publish(root, _add_part(root, counts), 1, no_batch)
 
 
 def batch_fingerprint(batch: DataFrame) -> str:
@@ -51,48 +82,32 @@ def batch_fingerprint(batch: DataFrame) -> str:
     return f"batch-{row['n']}-{row['h'] or 0}"
 
 
-def applied_batches(spark: SparkSession, root: str) -> DataFrame:
-    log = _paths(root)["log"]
-    if not path_exists(spark, log):
-        return spark.createDataFrame([], "batch_id string")
-    return spark.read.parquet(log)
-
-
 def merge_like_batch(spark: SparkSession, root: str, batch: DataFrame,
-                     batch_id: str | None = None, buckets: int = DEFAULT_BUCKETS) -> bool:
-    """Merge one batch of (question_id) like rows; returns False when already applied."""
-    paths = _paths(root)
+                     batch_id: str | None = None) -> bool:
+    """Merge one batch of (question_id) like rows; returns False when already applied.
+
+    The batch id defaults to a fingerprint of its rows.
+    """
     batch_id = batch_id or batch_fingerprint(batch)
-    if applied_batches(spark, root).filter(F.col("batch_id") == batch_id).limit(1).count():
+    if not _read_log(spark, root).where(F.col("batch_id") == batch_id).isEmpty():
         return False
-    staged = f"{paths['staged']}/{batch_id}"
-    if not path_exists(spark, f"{staged}/_SUCCESS"):
-        added = (batch.filter(F.col("question_id").isNotNull())
-                 .groupBy("question_id").agg(F.count(F.lit(1)).alias("added"))
-                 .withColumn("bucket", F.pmod(F.col("question_id"), F.lit(buckets)).cast("int")))
-        touched = added.select("bucket").distinct()
-        stored = (spark.read.parquet(paths["counts"])
-                  .join(touched, "bucket", "left_semi"))
-        merged = (stored.join(added, ["bucket", "question_id"], "full_outer")
-                  .select("question_id",
-                          (F.coalesce("number_of_likes", F.lit(0))
-                           + F.coalesce("added", F.lit(0))).alias("number_of_likes"),
-                          "bucket"))
-        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(staged)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (spark.read.parquet(staged).select("question_id", "number_of_likes", "bucket")
-         .write.mode("overwrite").partitionBy("bucket").parquet(paths["counts"]))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(
-        paths["log"])
+    added = (batch.filter(F.col("question_id").isNotNull())
+             .groupBy("question_id").agg(F.count(F.lit(1)).alias("number_of_likes")))
+    _publish(root, _add_part(root, added), 0, spark.createDataFrame([(batch_id,)], "batch_id string"))
     return True
 
 
+def compact_counts(spark: SparkSession, root: str) -> None:
+    """Sum all parts into a new base, so that later reads open one part again."""
+    log = _read_log(spark, root)  # lists its files once: batches merged from now on stay out
+    part = _add_part(root, _counts_in(log, root))
+    held = log.select("batch_id").distinct()  # the NULL entry of the old base included
+    _publish(root, part, _base(log)["generation"] + 1, held)
+
+
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(_paths(root)["counts"]).select("question_id", "number_of_likes")
+    """One row per question: question_id and number_of_likes."""
+    return _counts_in(_read_log(spark, root), root)
 
 
 def like_drafts(edge_drafts: DataFrame) -> DataFrame:

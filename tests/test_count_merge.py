@@ -1,62 +1,83 @@
-"""Count-table merge: only touched buckets change, reruns and resumed runs count once."""
+"""Like-count table: every batch counts exactly once, wherever a run stops."""
 
 from __future__ import annotations
 
 import os
 
+import pytest
+
 from agora.operators import count_merge
 from agora.session import local_path, scratch_path
 
+LIKES = [(1, 10, 1), (2, 11, 1), (2, 11, 1), (3, 12, 2), (4, 13, None), (5, 14, 70)]
+
+
+@pytest.fixture
+def root(spark):
+    root = scratch_path(spark, "merge-test")
+    likes = spark.createDataFrame(LIKES, "id bigint, author_id bigint, question_id bigint")
+    count_merge.create_count_table(likes, root)
+    return root
+
+
+def _batch(spark, *question_ids):
+    return spark.createDataFrame([(q,) for q in question_ids], "question_id bigint")
+
 
 def _counts(spark, root):
-    return {r.question_id: r.number_of_likes
-            for r in count_merge.read_counts(spark, root).collect()}
+    rows = count_merge.read_counts(spark, root).collect()
+    assert len({r.question_id for r in rows}) == len(rows)
+    return {r.question_id: r.number_of_likes for r in rows}
 
 
-def test_merge_updates_inserts_and_is_idempotent(spark):
-    root = scratch_path(spark, "merge-test")
-    likes = spark.createDataFrame(
-        [(1, 10, 1), (2, 11, 1), (2, 11, 1), (3, 12, 2), (4, 13, None), (5, 14, 70)],
-        "id bigint, author_id bigint, question_id bigint")
-    count_merge.create_count_table(likes, root, buckets=4)
+def _files(root):
+    return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns
+            for d, _, names in os.walk(local_path(root)) for f in names if f.startswith("part-")}
+
+
+def test_merge_adds_inserts_and_skips_a_batch_it_knows(spark, root):
     assert _counts(spark, root) == {1: 2, 2: 1, 70: 1}
-    untouched = sorted(os.listdir(os.path.join(local_path(root), "counts", "bucket=1")))
-    batch = spark.createDataFrame([(1, 2, 5), (2, 9, 5), (3, 9, 5), (4, None, 5)],
-                                  "seq bigint, question_id bigint, author_id bigint")
-    assert count_merge.merge_like_batch(spark, root, batch, buckets=4)
+    before = _files(root)
+    batch = _batch(spark, 2, 9, 9, None)
+    assert count_merge.merge_like_batch(spark, root, batch)
     assert _counts(spark, root) == {1: 2, 2: 2, 9: 2, 70: 1}
-    assert not count_merge.merge_like_batch(spark, root, batch, buckets=4)
+    assert not count_merge.merge_like_batch(spark, root, batch)
     assert _counts(spark, root) == {1: 2, 2: 2, 9: 2, 70: 1}
-    # Bucket 1 (questions 1, 9) was touched, bucket 2 (questions 2, 70) too;
-    # bucket 3 was never written, bucket 0 never existed.
-    assert sorted(os.listdir(os.path.join(local_path(root), "counts", "bucket=1"))) != untouched
-
-
-def test_untouched_buckets_keep_their_files(spark):
-    root = scratch_path(spark, "merge-files")
-    likes = spark.createDataFrame([(1, 10, 1), (2, 11, 2)],
-                                  "id bigint, author_id bigint, question_id bigint")
-    count_merge.create_count_table(likes, root, buckets=4)
-    bucket2 = os.path.join(local_path(root), "counts", "bucket=2")
-    before = sorted(os.listdir(bucket2))
-    batch = spark.createDataFrame([(1, 1, 5)], "seq bigint, question_id bigint, author_id bigint")
-    count_merge.merge_like_batch(spark, root, batch, buckets=4)
-    assert sorted(os.listdir(bucket2)) == before
-    assert _counts(spark, root) == {1: 2, 2: 1}
-
-
-def test_resume_after_staging_counts_once(spark):
-    root = scratch_path(spark, "merge-resume")
-    likes = spark.createDataFrame([(1, 10, 1)], "id bigint, author_id bigint, question_id bigint")
-    count_merge.create_count_table(likes, root, buckets=4)
-    batch = spark.createDataFrame([(1, 1, 5), (2, 5, 5)],
-                                  "seq bigint, question_id bigint, author_id bigint")
-    count_merge.merge_like_batch(spark, root, batch, batch_id="b1", buckets=4)
-    # Simulate a run that stopped after swapping the buckets in but before
-    # logging: drop the log, keep the staged copy.
-    log = os.path.join(local_path(root), "applied")
-    for name in os.listdir(log):
-        os.remove(os.path.join(log, name))
-    os.rmdir(log)
-    assert count_merge.merge_like_batch(spark, root, batch, batch_id="b1", buckets=4)
-    assert _counts(spark, root) == {1: 2, 5: 1}
+    assert before.items() <= _files(root).items()  # stored files stay as they are
+
+
+@pytest.mark.parametrize("step", ["_add_part", "_publish"])
+def test_a_stopped_batch_can_be_retried_after_another(spark, root, monkeypatch, step):
+    work = getattr(count_merge, step)
+
+    def stop_after_part(*args):
+        if step == "_add_part":
+            work(*args)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(count_merge, step, stop_after_part)
+        with pytest.raises(InterruptedError):
+            count_merge.merge_like_batch(spark, root, _batch(spark, 1), "a")
+    assert _counts(spark, root)[1] == 2
+    assert count_merge.merge_like_batch(spark, root, _batch(spark, 1), "b")
+    assert count_merge.merge_like_batch(spark, root, _batch(spark, 1), "a")
+    assert _counts(spark, root)[1] == 4
+
+
+def test_compaction_keeps_counts_and_known_batches(spark, root):
+    count_merge.merge_like_batch(spark, root, _batch(spark, 1, 5), "a")
+    for _ in range(2):
+        count_merge.compact_counts(spark, root)
+        assert _counts(spark, root) == {1: 3, 2: 1, 5: 1, 70: 1}
+    assert not count_merge.merge_like_batch(spark, root, _batch(spark, 1, 5), "a")
+    count_merge.merge_like_batch(spark, root, _batch(spark, 5), "b")
+    assert _counts(spark, root) == {1: 3, 2: 1, 5: 2, 70: 1}
+
+
+def test_a_batch_merged_by_two_runs_at_once_counts_once(spark, root):
+    ids = spark.createDataFrame([("a",)], "batch_id string")
+    for _ in range(2):
+        part = count_merge._add_part(root, _batch(spark, 1).selectExpr("question_id", "1L AS number_of_likes"))
+        count_merge._publish(root, part, 0, ids)
+    assert _counts(spark, root)[1] == 3
