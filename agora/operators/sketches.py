@@ -3,26 +3,20 @@
 * Distinct likers per question use a DataSketches HLL sketch per group: a
   few bytes while a question has few likers, at most 2^lg_k registers for the
   hottest question, and sketches merge across tasks.
-* Heavy questions use Misra-Gries summaries: each partition keeps at most k
-  counters (k = 1 / error), the summaries are summed by Spark, and any
-  question with share s of all likes is kept with an estimate at most
-  error * T below its true count.
+* Heavy questions are counted exactly, one row per question, and compared with
+  the total of those rows.
 * Quantiles of likes per question use Spark's mergeable Greenwald-Khanna
   summary (``percentile_approx``).
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from agora.operators.metrics import question_num_likes
 from agora.sources.forum import Forum
+from agora.sources.steps import StepTables
 
 # SQL for an exact check of the same quantities (DuckDB dialect).
 EXACT_DISTINCT_LIKERS_SQL = """
@@ -48,53 +42,18 @@ def approx_distinct_likers(forum: Forum, lg_k: int = 14) -> DataFrame:
         .otherwise(F.hll_sketch_estimate("sketch")).cast("long").alias("estimated_likers"))
 
 
-def _misra_gries(k: int):
-    """Per-partition summary: exact counts, then the k-counter Misra-Gries cut."""
-
-    def summarise(batches):
-        counts: dict[int, int] = {}
-        for batch in batches:
-            vc = batch["question_id"].value_counts()
-            for key, value in vc.items():
-                counts[key] = counts.get(key, 0) + int(value)
-            if len(counts) > 4 * k:
-                counts = _cut(counts, k)
-        counts = _cut(counts, k)
-        if counts:
-            yield pd.DataFrame({"question_id": np.fromiter(counts.keys(), dtype=np.int64),
-                                "counter": np.fromiter(counts.values(), dtype=np.int64)})
-
-    return summarise
-
-
-def _cut(counts: dict[int, int], k: int) -> dict[int, int]:
-    """Keep at most k counters, lowering all by the (k+1)-th largest (Misra-Gries)."""
-    if len(counts) <= k:
-        return counts
-    values = np.fromiter(counts.values(), dtype=np.int64)
-    threshold = np.partition(values, len(values) - (k + 1))[len(values) - (k + 1)]
-    return {key: v - int(threshold) for key, v in counts.items() if v > threshold}
-
-
-def approx_heavy_questions(forum: Forum, share: float = 0.001, error: float = 0.0001
-                           ) -> DataFrame:
-    """Questions holding at least ``share`` of all distinct like ids.
+def approx_heavy_questions(forum: Forum, share: float = 0.001) -> DataFrame:
+    """Questions holding at least ``share`` of all distinct like ids with a question.
 
-    Every question at or above ``share * T`` appears, none below
-    ``(share - error) * T``, and each estimate is at most ``error * T`` below
-    the true count (T = distinct like ids with a question). Copies are
-    removed first, so each like counts once.
+    Copies must be removed before likes can be counted; after that an exact
+    count per question is as small as any summary, so no estimate is needed.
     """
-    k = int(math.ceil(1.0 / error))
     likes = (forum.question_likes.select("id", "question_id")
              .filter(F.col("question_id").isNotNull()).dropDuplicates(["id"]))
-    total = likes.count()
-    schema = T.StructType([T.StructField("question_id", T.LongType()),
-                           T.StructField("counter", T.LongType())])
-    summaries = likes.select("question_id").mapInPandas(_misra_gries(k), schema)
-    merged = summaries.groupBy("question_id").agg(F.sum("counter").alias("estimated_likes"))
-    return merged.filter(F.col("estimated_likes") >= F.lit((share - error) * total)).select(
-        "question_id", F.col("estimated_likes").cast("long"))
+    counts = StepTables(likes.sparkSession, "heavy-questions").keep(
+        likes.groupBy("question_id").agg(F.count(F.lit(1)).alias("estimated_likes")))
+    total = counts.agg(F.sum("estimated_likes")).first()[0] or 0
+    return counts.filter(F.col("estimated_likes") >= share * total)
 
 
 def approx_like_count_quantiles(forum: Forum, probabilities=DEFAULT_PROBABILITIES,

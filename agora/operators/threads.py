@@ -8,7 +8,7 @@ values that reach the driver are row counts that decide when to stop.
 
 * ``reply_depth`` uses pointer jumping: each round, every unfinished reply
   jumps to its anchor's anchor, so a thread of depth d resolves in about
-  log2(d) + 1 rounds.
+  log2(d) + 1 rounds. Finished replies are set aside and not written again.
 * ``reply_descendants`` walks up one link per round and writes each round's
   pairs; the number of rounds is the deepest thread.
 * ``reply_cycles`` finds replies whose walk never ends (those left unresolved
@@ -44,7 +44,7 @@ def _links(nodes: DataFrame) -> DataFrame:
             .join(parents, "parent", "left_semi"))
 
 
-def reply_depth(forum: Forum, max_rounds: int = 64) -> DataFrame:
+def reply_depth(forum: Forum) -> DataFrame:
     """Depth, top-level ancestor and a broken flag for every reply.
 
     depth counts links up to a reply with NULL parent (the root). A link to a
@@ -54,50 +54,35 @@ def reply_depth(forum: Forum, max_rounds: int = 64) -> DataFrame:
     """
     nodes = _nodes(forum)
     exists = nodes.select(F.col("id").alias("parent_id"), F.lit(True).alias("parent_exists"))
-    start = nodes.join(exists, "parent_id", "left").select(
+    start = _materialize(nodes.join(exists, "parent_id", "left").select(
         F.col("id").alias("reply_id"), "question_id",
-        F.when(F.col("parent_id").isNull() | F.col("parent_exists").isNull(), F.lit(None))
-        .otherwise(F.col("parent_id")).alias("anchor"),
+        F.when(F.col("parent_exists"), F.col("parent_id")).alias("anchor"),
         F.when(F.col("parent_id").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("dist"),
-        F.when(F.col("parent_id").isNull() | F.col("parent_exists").isNull(), F.col("id"))
-        .alias("root_id"),
-        F.when(F.col("parent_id").isNull(), F.lit(0))
-        .when(F.col("parent_exists").isNull(), F.lit(0)).alias("depth"),
+        F.when(F.col("parent_exists").isNull(), F.col("id")).alias("root_id"),
+        F.when(F.col("parent_exists").isNull(), F.lit(0)).alias("depth"),
         (F.col("parent_id").isNotNull() & F.col("parent_exists").isNull()).alias("broken"),
-    )
-    state = _materialize(start)
-    pending = state.filter(F.col("root_id").isNull()).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
-        target = state.select(F.col("reply_id").alias("anchor"), F.col("anchor").alias("t_anchor"),
-                              F.col("dist").alias("t_dist"), F.col("root_id").alias("t_root"),
-                              F.col("depth").alias("t_depth"), F.col("broken").alias("t_broken"))
-        done = F.col("t_root").isNotNull()
-        stepped = state.join(target, "anchor", "left").select(
-            "reply_id", "question_id",
-            F.when(F.col("root_id").isNotNull(), F.col("anchor"))
-            .when(done, F.lit(None)).otherwise(F.col("t_anchor")).alias("anchor"),
-            F.when(F.col("root_id").isNotNull(), F.col("dist"))
-            .otherwise(F.col("dist") + F.coalesce(F.col("t_dist"), F.lit(0))).alias("dist"),
-            F.when(F.col("root_id").isNotNull(), F.col("root_id"))
-            .when(done, F.col("t_root")).alias("root_id"),
-            F.when(F.col("root_id").isNotNull(), F.col("depth"))
-            .when(done, F.col("dist") + F.col("t_depth")).alias("depth"),
-            F.when(F.col("root_id").isNotNull(), F.col("broken"))
-            .when(done, F.col("t_broken")).otherwise(F.lit(False)).alias("broken"),
-        )
-        state = _materialize(stepped)
-        left = state.filter(F.col("root_id").isNull()).count()
-        if left == pending:
-            break
-        pending = left
-    return state.select(
+    ))
+    finished, pending = [start.where("root_id IS NOT NULL")], start.where("root_id IS NULL")
+    left, before = pending.count(), None
+    # Every round finishes at least one reply, unless all that are left never end.
+    while left and left != before:
+        target = reduce(DataFrame.unionByName, [*finished, pending]).select(
+            F.col("reply_id").alias("anchor"), F.col("anchor").alias("t_anchor"),
+            F.col("dist").alias("t_dist"), F.col("root_id").alias("t_root"),
+            F.col("depth").alias("t_depth"), F.col("broken").alias("t_broken"))
+        stepped = _materialize(pending.join(target, "anchor").select(
+            "reply_id", "question_id", F.col("t_anchor").alias("anchor"),
+            (F.col("dist") + F.col("t_dist")).alias("dist"), F.col("t_root").alias("root_id"),
+            (F.col("dist") + F.col("t_depth")).alias("depth"), F.col("t_broken").alias("broken")))
+        finished.append(stepped.where("root_id IS NOT NULL"))
+        pending = stepped.where("root_id IS NULL")
+        before, left = left, pending.count()
+    return reduce(DataFrame.unionByName, [*finished, pending]).select(
         "reply_id", "question_id", F.col("depth").cast("int").alias("depth"), "root_id",
-        F.when(F.col("root_id").isNull(), F.lit(True)).otherwise(F.col("broken")).alias("broken"))
+        (F.col("root_id").isNull() | F.col("broken")).alias("broken"))
 
 
-def reply_descendants(forum: Forum, max_rounds: int = 100_000) -> DataFrame:
+def reply_descendants(forum: Forum) -> DataFrame:
     """Every (ancestor, descendant, distance) pair over existing replies.
 
     Round k holds the pairs at distance k; it comes from round k - 1 by one
@@ -115,9 +100,7 @@ def reply_descendants(forum: Forum, max_rounds: int = 100_000) -> DataFrame:
                             .filter(F.col("ancestor_id") != F.col("descendant_id")))
     rounds = [frontier]
     seen_cyclic = frontier.join(endless, "descendant_id", "left_semi")
-    for _ in range(max_rounds):
-        if frontier.isEmpty():
-            break
+    while not frontier.isEmpty():
         step = (frontier.join(links.withColumnRenamed("child", "ancestor_id"), "ancestor_id")
                 .select(F.col("parent").alias("ancestor_id"), "descendant_id",
                         (F.col("distance") + 1).alias("distance"))
@@ -151,7 +134,7 @@ def thread_sizes(forum: Forum) -> DataFrame:
         F.col("max_depth").cast("int"), F.col("authors").cast("long"))
 
 
-def reply_cycles(forum: Forum, max_rounds: int = 64) -> DataFrame:
+def reply_cycles(forum: Forum) -> DataFrame:
     """Replies lying on a cycle of parent links, with the cycle's lowest id and length.
 
     Among replies whose walk never ends, jumping 2^k links lands on a cycle
@@ -163,9 +146,7 @@ def reply_cycles(forum: Forum, max_rounds: int = 64) -> DataFrame:
         F.col("reply_id").alias("child"))
     jumps = _materialize(_links(_nodes(forum)).join(endless, "child", "left_semi"))
     size = jumps.select("parent").distinct().count()
-    for _ in range(max_rounds):
-        if size == 0:
-            break
+    while size:
         squared = _materialize(jumps.join(
             jumps.select(F.col("child").alias("parent"), F.col("parent").alias("next")), "parent")
             .select("child", F.col("next").alias("parent")))
@@ -180,9 +161,7 @@ def reply_cycles(forum: Forum, max_rounds: int = 64) -> DataFrame:
     state = _materialize(links.select(F.col("child").alias("reply_id"),
                                       F.col("parent").alias("jump"),
                                       F.least("child", "parent").alias("low")))
-    for _ in range(max_rounds):
-        if state.isEmpty():
-            break
+    while not state.isEmpty():
         ahead = state.select(F.col("reply_id").alias("jump"), F.col("jump").alias("next"),
                              F.col("low").alias("next_low"))
         stepped = _materialize(state.join(ahead, "jump").select(

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 
-from agora.operators import graphs, similarity, sketches
+from agora.operators import graphs, similarity, sketches, threads
 from agora.plans import jobs
 from agora.sources.forum import Forum, load_forum
 from tests.compare import duckdb_frame
@@ -179,3 +179,14 @@ def test_near_duplicates_on_questions(spark, sf_small):
            for r in jobs.near_duplicate_questions(spark, sf_small).collect()}
     assert {p for p, j in exact.items() if j >= 0.9} <= set(got)
     assert all(exact[p] >= 0.7 and abs(s - exact[p]) <= 0.1 for p, s in got.items())
+
+
+def test_long_threads_and_cycles_have_no_depth_limit(spark, sf_tiny):
+    forum = load_forum(spark, sf_tiny)
+    links = [(i, i - 1 if i > 1 else None) for i in range(1, 301)] + [(400, 402), (401, 400), (402, 401), (500, 999)]
+    replies = spark.createDataFrame([(i, p, 1, 1, "made up") for i, p in links],
+                                    "id bigint, parent_id bigint, question_id bigint, author_id bigint, body string")
+    got = {r.reply_id: (r.depth, r.root_id, r.broken)
+           for r in threads.reply_depth(forum.with_table("replies", replies)).collect()}
+    assert got == ({i: (i - 1, 1, False) for i in range(1, 301)}
+                   | {i: (None, None, True) for i in (400, 401, 402)} | {500: (0, 500, True)})
