@@ -11,14 +11,13 @@ a shared folder on a cluster) and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from agora.operators import (cooccurrence, count_merge, graphs, integrity, lookups, metrics,
                              mutations, rankings, rating_model, recommendations, relations,
                              reviews, similarity, sketches, social, threads)
 from agora.plans import reports
 from agora.session import scratch_path
-from agora.sources import io
+from agora.sources import additions, io
 from agora.sources.forum import load_forum, read_table
 from agora.streaming import counts as stream_counts
 from agora.streaming import reviews as stream_reviews
@@ -238,12 +237,6 @@ def forum_replace_tables(spark, base_dir):
     return io.replace_tables(spark, forum.tables(), scratch_path(spark, "forum-replace"))
 
 
-def _written(spark, df: DataFrame, label: str) -> DataFrame:
-    path = scratch_path(spark, label)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def user_insert(spark, base_dir):
     users, changes = read_table(spark, base_dir, "users"), read_table(spark, base_dir,
                                                                        "user_changes")
@@ -274,41 +267,47 @@ def change_batch_check(spark, base_dir):
     return mutations.change_batch_check(users, changes)
 
 
-def question_import(spark, base_dir):
-    """Import question drafts, appending accepted rows to a questions table folder."""
-    forum = _forum(spark, base_dir)
-    result = mutations.question_import(forum.questions, forum.users,
-                                       read_table(spark, base_dir, "question_drafts"))
-    target = scratch_path(spark, "question-import")
-    rows = _written(spark, result.rows, "question-import-rows")
-    io.append_rows(rows, target, "questions")
-    result.rejected.write.parquet(f"{target}/rejected_drafts.parquet")
+def _import_once(spark, folder: str, drafts: DataFrame, resolve) -> DataFrame:
+    """Add the accepted drafts below ``folder`` unless that was done before; return them."""
+    batch_id = count_merge.batch_fingerprint(drafts)
+    rows = additions.batch_rows(spark, folder, batch_id)
+    if rows is None:
+        result = resolve()
+        additions.add_batch(spark, folder, batch_id, result.rows, result.rejected)
+        rows = additions.batch_rows(spark, folder, batch_id)
     return rows
 
 
-def reply_import(spark, base_dir):
-    """Import reply drafts round by round, appending accepted rows to a replies folder."""
-    forum = _forum(spark, base_dir)
-    result = mutations.reply_import(forum.replies, forum.questions, forum.users,
-                                    read_table(spark, base_dir, "reply_drafts"))
-    target = scratch_path(spark, "reply-import")
-    rows = _written(spark, result.rows, "reply-import-rows")
-    io.append_rows(rows, target, "replies")
-    result.rejected.write.parquet(f"{target}/rejected_drafts.parquet")
-    return rows
-
-
-def edge_import(spark, base_dir):
-    """Import follow and like drafts, appending each to its own table folder."""
-    forum = _forum(spark, base_dir)
-    result = mutations.edge_import(forum.question_follows, forum.question_likes,
-                                   read_table(spark, base_dir, "edge_drafts"))
-    target = scratch_path(spark, "edge-import")
-    rows = _written(spark, result.rows, "edge-import-rows")
-    for table in ("question_likes", "question_follows"):
-        io.append_rows(rows.filter(F.col("table_name") == table), target, table)
-    result.rejected.write.parquet(f"{target}/rejected_drafts.parquet")
-    return rows
+def question_import(spark, base_dir, added_dir=None):
+    """Append question drafts to the questions; returns the new rows.
+
+    They are stored below ``added_dir`` (a new folder by default), and
+    ``additions.with_added`` reads the table with them. Importing a batch again
+    adds nothing. The other imports work alike.
+    """
+    folder = added_dir or scratch_path(spark, "question-import")
+    drafts = read_table(spark, base_dir, "question_drafts")
+    return _import_once(spark, folder, drafts, lambda: mutations.question_import(
+        additions.with_added(read_table(spark, base_dir, "questions"), folder, "questions"),
+        read_table(spark, base_dir, "users"), drafts))
+
+
+def reply_import(spark, base_dir, added_dir=None):
+    """Append reply drafts to the replies, round by round; returns the new rows."""
+    folder = added_dir or scratch_path(spark, "reply-import")
+    drafts = read_table(spark, base_dir, "reply_drafts")
+    return _import_once(spark, folder, drafts, lambda: mutations.reply_import(
+        additions.with_added(read_table(spark, base_dir, "replies"), folder, "replies"),
+        read_table(spark, base_dir, "questions"), read_table(spark, base_dir, "users"), drafts))
+
+
+def edge_import(spark, base_dir, added_dir=None):
+    """Append follow and like drafts, each to its own table; returns the new rows."""
+    folder = added_dir or scratch_path(spark, "edge-import")
+    drafts = read_table(spark, base_dir, "edge_drafts")
+    return _import_once(spark, folder, drafts, lambda: mutations.edge_import(
+        *[additions.with_added(read_table(spark, base_dir, name), folder, name)
+          for name in ("question_follows", "question_likes")], drafts))
 
 
 # Reviews.

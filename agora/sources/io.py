@@ -1,7 +1,7 @@
-"""Writers: typed copies, table replacement and appends.
+"""Writers: typed copies and table replacement.
 
 A table is a folder of Parquet files. Replacing writes the given rows with
-the declared schema and column order; appending adds files to the folder.
+the declared schema and column order.
 Executors write their own partitions in parallel, and a failed task is
 retried by Spark's commit protocol without leaving partial files.
 """
@@ -30,11 +30,6 @@ def write_table(df: DataFrame, target_dir: str, name: str, mode: str = "overwrit
     return path
 
 
-def append_rows(df: DataFrame, target_dir: str, name: str) -> str:
-    """Append rows to a forum table folder, by column name."""
-    return write_table(df, target_dir, name, mode="append")
-
-
 def replace_tables(spark: SparkSession, frames: dict[str, DataFrame], target_dir: str
                    ) -> DataFrame:
     """Create or overwrite the five forum tables at ``target_dir`` and read them back.
