@@ -1,20 +1,19 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a layout. For every host a few sample pages are
-aligned by simple tree matching: regions that match in structure and text are
-the host's template, regions in the same place with varying text are slots.
-The slot with the most text is the host's content region, and its path is the
-wrapper. Every page is then read through the wrapper of its host. Menus,
-adverts, notices, forms, comments and the like are recognised by their role
-and left out, wherever they stand. Text inside the content region is never
-dropped for being common, since articles quote one another.
+Pages of one host are built from a few layouts. Every page is cut into regions,
+and pages of a host with the same regions share a layout. Regions whose text is
+the same on all pages of the layout are its template, the others are slots, and
+the paths of all slots are the layout's wrapper. Every page is then read through
+the wrapper of its layout. Menus, adverts, notices, forms, comments and the like
+are recognised by their role and left out, wherever they stand. Text inside a
+slot is never dropped for being common, since articles quote one another.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -25,7 +24,6 @@ from agora.llm.host_reputation import url_host
 from agora.llm.words import text_chunks
 from agora.sources.steps import StepTables
 
-SAMPLE_PAGES = 4
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -40,6 +38,8 @@ SKIPPED_ROLES = frozenset(
     "promo promotion related replies respond search share sharing sidebar social sponsor sponsored subscribe "
     "toolbar widget".split())
 CONTENT_TAGS = ("article", "main")
+PAGE_TAGS = ("#document", "html", "body")
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote br hr".split())
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table body article section div main td th".split())
@@ -48,18 +48,18 @@ SCOPES = frozenset("ul ol dl table body article section div main td th".split())
 class Node:
     """An element with its children in order; a child string is text."""
 
-    __slots__ = ("tag", "names", "children")
+    __slots__ = ("tag", "names", "children", "holds_content")
 
     def __init__(self, tag: str, names: frozenset[str] = frozenset()):
-        self.tag, self.names, self.children = tag, names, []
+        self.tag, self.names, self.children, self.holds_content = tag, names, [], False
 
     @property
     def step(self) -> str:
+        """Tag and names; those of the body often differ by page and are left out."""
+        if self.tag in PAGE_TAGS:
+            return self.tag
         return ".".join([self.tag, *sorted(self.names)])
 
-    def elements(self) -> list[Node]:
-        return [c for c in self.children if isinstance(c, Node)]
-
     def skipped(self) -> bool:
         return self.tag in SKIPPED_TAGS or not SKIPPED_ROLES.isdisjoint(self.names)
 
@@ -87,6 +87,9 @@ class _Builder(HTMLParser):
             self._close(CLOSED_BY[tag], SCOPES - CLOSED_BY[tag])
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         node = Node(tag, frozenset(re.findall(r"[a-z]+", named.lower())))
+        if tag in CONTENT_TAGS:
+            for outer in self.open:
+                outer.holds_content = True
         self.open[-1].children.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -142,133 +145,92 @@ def text_blocks(node: Node) -> list[str]:
     return blocks
 
 
-def tree_match(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the largest order-keeping match of equal elements and its child pairs."""
-    if a.step != b.step:
-        return 0, []
-    left, right = a.elements(), b.elements()
-    table = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    scores = {}
-    for i, x in enumerate(left, 1):
-        for j, y in enumerate(right, 1):
-            scores[i, j] = tree_match(x, y)[0] if x.step == y.step else 0
-            table[i][j] = max(table[i - 1][j], table[i][j - 1], table[i - 1][j - 1] + scores[i, j])
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if scores[i, j] and table[i][j] == table[i - 1][j - 1] + scores[i, j]:
-            pairs.append((left[i - 1], right[j - 1]))
-            i, j = i - 1, j - 1
-        elif table[i][j] == table[i - 1][j]:
-            i -= 1
+def regions(root: Node) -> list[tuple[str, Node]]:
+    """The regions of a page in page order, each with its path.
+
+    A region is an article, or an outermost element that holds text or paragraphs.
+    The page itself and elements around articles are never one region; text
+    that stands directly in them forms regions between their other parts.
+    """
+    found, stack = [], [(root, "")]
+    while stack:
+        node, path = stack.pop()
+        inner = [c for c in node.children if isinstance(c, str) or not c.skipped()]
+        if node.tag != "article" and (node.holds_content or node.tag in PAGE_TAGS):
+            parts: list[Node] = []
+            for child in inner:
+                if isinstance(child, Node) and (child.holds_content or child.tag in CONTENT_TAGS or (
+                        child.tag in BLOCKS or child.tag in PAGE_TAGS) and child.tag not in TEXT_TAGS):
+                    parts.append(child)
+                elif parts and parts[-1].tag == "#text":
+                    parts[-1].children.append(child)
+                elif not isinstance(child, str) or child.strip():
+                    parts.append(Node("#text"))
+                    parts[-1].children.append(child)
+        elif node.tag in CONTENT_TAGS or node.tag == "#text" or any(
+                c.strip() if isinstance(c, str) else c.tag in TEXT_TAGS or c.tag not in BLOCKS for c in inner):
+            found.append((path, node))
+            continue
         else:
-            j -= 1
-    return table[-1][-1] + 1, pairs[::-1]
-
-
-def regions(node: Node) -> Node:
-    """A copy of the tree down to its regions: elements that hold paragraphs are leaves with their text."""
-    copy = Node(node.tag, node.names)
-    inner = [c for c in node.elements() if not c.skipped()]
-    holds_text = any(isinstance(c, str) and c.strip() for c in node.children)
-    if node.tag in CONTENT_TAGS or holds_text or any(
-            c.tag in ("p", "h1", "h2", "h3", "ul", "ol", "table", "pre", "blockquote") for c in inner):
-        copy.children = ["\n".join(text_blocks(node))]
-    else:
-        copy.children = [regions(c) for c in inner]
-    return copy
-
-
-def induce_wrapper(pages: list[str]) -> str | None:
-    """Path of the region whose text varies most among pages of one host; null if none does."""
-    trees = [regions(parse(p)) for p in pages]
-    slots: Counter[str] = Counter()
-
-    def walk(a: Node, b: Node, path: str) -> None:
-        for x, y in tree_match(a, b)[1]:
-            here = f"{path}/{x.step}"
-            texts = [c.children[0] if c.children and isinstance(c.children[0], str) else "" for c in (x, y)]
-            if texts[0] != texts[1]:
-                slots[here] += min(map(len, texts))
-            walk(x, y, here)
-
-    for i, first in enumerate(trees):
-        for second in trees[i + 1:]:
-            walk(first, second, "")
-    return min(slots, key=lambda path: (-slots[path], path)) if slots else None
-
-
-def _find(node: Node, path: list[str]) -> list[Node]:
-    found = [node]
-    for step in path:
-        found = [c for n in found for c in n.elements() if c.step == step]
+            parts = [c for c in inner if isinstance(c, Node)]
+        stack.extend((part, f"{path}/{part.step}") for part in reversed(parts))
     return found
 
 
-def main_text(html: str | None, wrapper: str | None) -> str:
-    """Article text of a page, read from the region that its host's wrapper names.
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
 
-    A page without that region, or of a host without a wrapper, is read from
-    its article elements, else from its whole body.
-    """
-    root = parse(html)
-    places = _find(root, wrapper.strip("/").split("/")) if wrapper else []
-    return "\n\n".join(b for place in places or _articles(root) or [root] for b in text_blocks(place))
-
-
-def _articles(root: Node) -> list[Node]:
-    """The outermost article elements outside skipped parts, else the main element."""
-    for tag in CONTENT_TAGS:
-        found, stack = [], [root]
-        while stack:
-            node = stack.pop()
-            if node.tag == tag:
-                found.append(node)
-            elif not node.skipped():
-                stack.extend(reversed(node.elements()))
-        if found:
-            return found
-    return []
-
-
-def host_wrappers(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                  sample_pages: int = SAMPLE_PAGES) -> DataFrame:
-    """``host`` and ``wrapper``, learned from up to ``sample_pages`` pages of each host."""
-    named = pages.select(F.col(id_col).alias("id"), url_host(F.col(url_col)).alias("host"))
-    # One page per seed: a minimum per host needs no sorting of large hosts.
-    drawn = named.where("id IS NOT NULL").groupBy("host").agg(F.array_distinct(F.array(*[
-        F.min_by("id", F.xxhash64(F.lit(seed), "id")) for seed in range(sample_pages)])).alias("ids"))
-    # Written first: as a short list it travels to the pages, and the pages stay where they are.
-    sample = StepTables(pages.sparkSession, "sample-pages").keep(drawn.select("host", F.explode("ids").alias("id")))
-    html = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html")).where("html IS NOT NULL")
-    grouped = (html.join(sample, "id").dropDuplicates(["id"]).groupBy("host")
-               .agg(F.sort_array(F.collect_list("html")).alias("pages")))
-
-    def induce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            wrappers = [induce_wrapper(p) for p in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(wrappers, pa.string())], ["host", "wrapper"])
-    return grouped.mapInArrow(induce, "host string, wrapper string")
+
+def read_page(html: str | None) -> dict:
+    """``regions`` of a page with their text, ``marks`` (a digest of all text at each path) and ``layout``."""
+    found = [{"path": path, "text": "\n\n".join(text_blocks(node)), "article": node.tag in CONTENT_TAGS}
+             for path, node in regions(parse(html))]
+    at_path: dict[str, list[str]] = {}
+    for region in found:
+        at_path.setdefault(region["path"], []).append(region["text"])
+    return {"layout": _digest("\n".join(sorted(at_path))), "regions": found,
+            "marks": [{"path": path, "digest": _digest("\n\n".join(texts))} for path, texts in at_path.items()]}
+
+
+def layout_wrappers(read: DataFrame) -> DataFrame:
+    """``slots`` of each ``host`` and ``layout``: paths whose text differs between any of its pages."""
+    return (read.select("host", "layout", F.explode("marks").alias("mark")).groupBy("host", "layout", "mark.path")
+            .agg(F.min("mark.digest").alias("low"), F.max("mark.digest").alias("high")).where("low <> high")
+            .groupBy("host", "layout").agg(F.collect_list("path").alias("slots")))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                       html_col: str = "html") -> DataFrame:
     """One row per page: id, url and ``text``, its blocks joined by blank lines.
 
-    Null or empty html gives an empty text. Hosts with one page have no
-    wrapper; their pages are read by element roles alone. Pages without a host
-    share one wrapper.
+    Null or empty html gives an empty text. Layouts with one page, or with equal
+    pages only, have no slots; their pages are read from their article elements,
+    else from all regions. Pages without a host count as one host.
     """
-    wrappers = StepTables(pages.sparkSession, "wrappers").keep(host_wrappers(pages, id_col, url_col, html_col))
+    store = StepTables(pages.sparkSession, "page-regions")
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
-                          url_host(F.col(url_col)).alias("host")).join(wrappers, "host", "left")
+                          url_host(F.col(url_col)).alias("host"))
+    region = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string()), ("article", pa.bool_())]))
+    mark = pa.list_(pa.struct([("path", pa.string()), ("digest", pa.int64())]))
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, html in text_chunks(batches, "html"):
-            columns = {n: batch.column(batch.schema.get_field_index(n)) for n in ("id", "url", "wrapper")}
-            texts = [main_text(h, w) for h, w in zip(html, columns["wrapper"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([columns["id"], columns["url"], pa.array(texts, pa.string())],
-                                             ["id", "url", "text"])
+            found = [read_page(h) for h in html]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(batch.schema.get_field_index(n)) for n in ("id", "url", "host")),
+                 *(pa.array([f[n] for f in found], t) for n, t in (
+                     ("layout", pa.int64()), ("marks", mark), ("regions", region)))],
+                ["id", "url", "host", "layout", "marks", "regions"])
     id_type = source.schema["id"].dataType.simpleString()
-    return (source.select("id", "url", "html", "wrapper")
-            .mapInArrow(extract, f"id {id_type}, url string, text string")
-            .select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text"))
+    # Written first: the pages are parsed once, and the short list of wrappers then travels to them.
+    pages_read = store.keep(source.mapInArrow(
+        read, f"id {id_type}, url string, host string, layout long, marks array<struct<path: string, digest: long>>, "
+              "regions array<struct<path: string, text: string, article: boolean>>"))
+    wrappers = store.keep(layout_wrappers(pages_read))
+    chosen = F.expr("""CASE WHEN slots IS NOT NULL THEN filter(regions, r -> array_contains(slots, r.path))
+                            WHEN exists(regions, r -> r.article) THEN filter(regions, r -> r.article)
+                            ELSE regions END""")
+    return (pages_read.drop("marks").join(wrappers, ["host", "layout"], "left")
+            .select(F.col("id").alias(id_col), F.col("url").alias(url_col), chosen.alias("chosen"))
+            .select(id_col, url_col, F.expr(
+                "array_join(transform(filter(chosen, r -> r.text <> ''), r -> r.text), '\n\n')").alias("text")))

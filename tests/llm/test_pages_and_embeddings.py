@@ -83,3 +83,14 @@ def test_article_text(spark):
         assert got[i] == expected and got[10 + i] == expected
     assert (got[20], got[21], got[22], got[23]) == ("cut & off\n\n".strip(), "", "", "plain")
     assert html_extraction.extract_main_text(df.limit(0)).count() == 0
+
+
+def test_every_slot_of_every_layout(spark):
+    common = "<div class=welcome>Welcome to us</div><div class=headline>{}</div><div class=story><p>{}</p></div>"
+    rare = "<div class=welcome>Welcome to us</div><section class=review><p>{} {}</p></section>"
+    parts = [(prose(i, 6), prose(100 + i, 40)) for i in range(60)]
+    rows = [(i, f"http://one.example/{i}", f"<body>{(rare if i % 20 == 7 else common).format(*p)}</body>")
+            for i, p in enumerate(parts)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    got = {r.page_id: r.text for r in html_extraction.extract_main_text(df).collect()}
+    assert got == {i: (" " if i % 20 == 7 else "\n\n").join(p) for i, p in enumerate(parts)}
