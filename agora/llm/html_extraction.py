@@ -29,14 +29,18 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tbody "
     "td tfoot th thead tr ul".split())
-# Elements that never hold article text, and words that name such parts in class, id or role.
+# Elements that never hold article text, and whole names of such parts in class, id or role.
 SKIPPED_TAGS = frozenset("aside audio button canvas datalist dialog embed footer form head iframe input math menu nav "
                          "noscript object script search select style svg template textarea title video".split())
 SKIPPED_ROLES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies consent disqus footer form menu modal nav navbar navigation newsletter notice notices pager pagination popup "
     "promo promotion related replies respond search share sharing sidebar social sponsor sponsored subscribe "
-    "toolbar widget".split())
+    "toolbar widget ad-banner ad-container comment-list comments-area cookie-banner cookie-notice main-nav main-navigation "
+    "nav-menu page-footer post-navigation related-posts share-buttons site-footer site-navigation social-links "
+    "widget-area".split())
+# Such parts hold article elements of their own, one for each comment or teaser.
+OTHERS_TEXTS = frozenset("comment comments comment-list comments-area disqus related related-posts replies respond".split())
 CONTENT_TAGS = ("article", "main")
 PAGE_TAGS = ("#document", "html", "body")
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote br hr".split())
@@ -55,13 +59,18 @@ class Node:
 
     @property
     def step(self) -> str:
-        """Tag and names; those of the body often differ by page and are left out."""
+        """Tag and names without their numbers, which often count pages."""
         if self.tag in PAGE_TAGS:
             return self.tag
-        return ".".join([self.tag, *sorted(self.names)])
+        return ".".join([self.tag, *sorted({re.sub(r"[^a-z]+", "-", n).strip("-") for n in self.names})])
 
     def skipped(self) -> bool:
-        return self.tag in SKIPPED_TAGS or not SKIPPED_ROLES.isdisjoint(self.names)
+        if self.tag in PAGE_TAGS or self.tag in CONTENT_TAGS:
+            return False
+        if self.tag in SKIPPED_TAGS:
+            return not (self.tag == "form" and self.holds_content)
+        return not SKIPPED_ROLES.isdisjoint(self.names) and not (
+            self.holds_content and OTHERS_TEXTS.isdisjoint(self.names))
 
 
 class _Builder(HTMLParser):
@@ -86,7 +95,7 @@ class _Builder(HTMLParser):
         if tag in CLOSED_BY:
             self._close(CLOSED_BY[tag], SCOPES - CLOSED_BY[tag])
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        node = Node(tag, frozenset(re.findall(r"[a-z]+", named.lower())))
+        node = Node(tag, frozenset(named.lower().replace("_", "-").split()))
         if tag in CONTENT_TAGS:
             for outer in self.open:
                 outer.holds_content = True

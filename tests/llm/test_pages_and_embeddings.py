@@ -89,8 +89,19 @@ def test_every_slot_of_every_layout(spark):
     common = "<div class=welcome>Welcome to us</div><div class=headline>{}</div><div class=story><p>{}</p></div>"
     rare = "<div class=welcome>Welcome to us</div><section class=review><p>{} {}</p></section>"
     parts = [(prose(i, 6), prose(100 + i, 40)) for i in range(60)]
-    rows = [(i, f"http://one.example/{i}", f"<body>{(rare if i % 20 == 7 else common).format(*p)}</body>")
+    rows = [(i, f"http://one.example/{i}", f"<body class='has-sidebar p{i}'>{(rare if i % 20 == 7 else common).format(*p)}</body>")
             for i, p in enumerate(parts)]
     df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
     got = {r.page_id: r.text for r in html_extraction.extract_main_text(df).collect()}
     assert got == {i: (" " if i % 20 == 7 else "\n\n").join(p) for i, p in enumerate(parts)}
+
+
+def test_only_whole_names_mark_skipped_parts(spark):
+    article = "<article><p>Text</p></article>"
+    pages = [f"<body class='sidebar'>{article}</body>", f"<div class='content no-sidebar'>{article}</div>",
+             "<div class='sidebar'><main>Text</main></div>", f"<form id=form>{article}</form>",
+             "<div class='content no-sidebar'><p>Text</p></div><div class='sidebar'><p>Side</p></div>",
+             f"{article}<div id=comments><article>First!</article></div><div class=site-footer>Us</div>"]
+    df = spark.createDataFrame([(i, f"http://h{i}.example/", p) for i, p in enumerate(pages)],
+                               "page_id long, url string, html string")
+    assert {r.text for r in html_extraction.extract_main_text(df).collect()} == {"Text"}
