@@ -29,11 +29,16 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 ASSIGNMENT_NAMES = ("passw", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "novel")
 
+# Ends right before a string: a sensitive word, or a name with such a word in it and a separator.
+# In a name like dbClientSecret or DB_CLIENT_SECRET, a word starts at a change of case or after "_".
 SENSITIVE = re.compile(
-    r"\b(?:api|access|auth\w*|bearer|client|credentials?|encryption|license|master|passphrase|private"
-    r"|pwd|secret|session|shared|sign\w*|ssh|token)[ _-]?(?:key|id|code|token|secret)?\b"
-    r"[\"']?[ \t]*(?:is|[:=>]+)?[ \t]*[\"']?", re.IGNORECASE | re.ASCII)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+    r"(?-i:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
+    r"(?:api|access|auth\w*|bearer|client|credentials?|encryption|license|master|passphrase|private"
+    r"|pwd|secret|session|shared|sign\w*|ssh|token)"
+    r"(?:[ _-]?(?:key|id|code|token|secret)?\b[\"']?[ \t]*(?:is|[:=>]+)?|[\w-]*[\"']?[ \t]*[:=>]+)"
+    r"[ \t]*[\"']?\Z", re.IGNORECASE | re.ASCII)
+SEPARATED = re.compile(r"(?:[:=>]|\bis)[ \t]*[\"']?\Z", re.IGNORECASE)
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 # Names and words that stand near credentials without being any.
 IDENTIFIERS = (
     "authorization bearer token access_token refresh_token client_id client_secret api_key apikey "
@@ -78,15 +83,17 @@ def find_secrets(text: str | None) -> list[Span]:
         spans += [Span(m.start(), "access", m.end()) for m in ACCESS_KEY.finditer(text)
                   if len(m[0]) >= 20]
     spans += [Span(m.start(), "hex", m.end()) for m in HEXADECIMAL.finditer(text)]
-    # Only strings that mix letters and digits can be keys; most texts have none.
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        if word.isalpha() or word.isdigit() or not re.search(r"\d", word):
+        if word.isdigit():
             continue
         if any(s.start < m.end() and m.start() < s.end for s in spans):
             continue
         near = text[max(0, m.start() - 60):m.start()]
-        if not any(hit.end() == len(near) for hit in SENSITIVE.finditer(near)):
+        if not SENSITIVE.search(near):
+            continue
+        # Long words of prose are as new as keys, so one is measured only where a value is given.
+        if re.fullmatch(r"[A-Za-z]?[a-z/-]+|[A-Z/-]+", word) and not SEPARATED.search(near):
             continue
         if novelty(word, text[max(0, m.start() - CONTEXT_CHARS):m.start()],
                    text[m.end():m.end() + CONTEXT_CHARS]) >= MIN_NEW_SHARE:
