@@ -3,11 +3,16 @@
 A text and each of its lines are brought to one form: lower case, words only,
 copyright lines left out, spellings that licence guidelines treat as equal made
 equal. The form's SHA-256 is joined with the digests of known licences, so a
-match means the whole text (or the whole line) is that licence.
+match means the whole text (or the whole line) is that licence. Long licences
+are read from the files in ``license_texts``, one per SPDX identifier.
 """
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,9 +76,56 @@ KNOWN_LICENSES = [
 ]
 
 
+_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA")
+# Addresses that the Free Software Foundation has had in its licences.
+ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+             "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA", "<https://fsf.org/>")
+BSD_TITLES = ("", "BSD License", "BSD {n}-Clause License", "The BSD {n}-Clause License", "The {n}-Clause BSD License",
+              'BSD {n}-Clause "{name}" License')
+BSD_NAMES = {"2": 'Simplified', "3": 'New" or "Revised'}
+# Who disclaims, who isn't liable and whose name isn't to be used.
+BSD_PARTIES = (("COPYRIGHT HOLDERS", "COPYRIGHT HOLDER", "the copyright holder"),
+               ("COPYRIGHT HOLDERS", "COPYRIGHT OWNER", "the copyright holder"),
+               ("COPYRIGHT HOLDERS", "COPYRIGHT HOLDERS", "the copyright holder"),
+               ("REGENTS", "REGENTS", "the University"))
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Whole licences in the forms in which they are usually copied, by SPDX identifier."""
+    found = []
+    for file in sorted(files("agora.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        if name.startswith("BSD-"):
+            found += [(name, form) for form in _bsd_forms(text, name[4])]
+            continue
+        # Advice on how to apply the licence follows its terms and is often left out.
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        for form in dict.fromkeys((text, terms + end, terms)):
+            found += [(name, f) for f in dict.fromkeys([form, *(_ADDRESS.sub(a, form) for a in ADDRESSES)])]
+    return found
+
+
+def _bsd_forms(text: str, clauses: str) -> list[str]:
+    forms = []
+    for title, reserved, numbered, (disclaiming, liable, named) in product(
+            BSD_TITLES, ("", "All rights reserved."), (True, False), BSD_PARTIES):
+        form = (text.replace("COPYRIGHT HOLDERS AND", f"{disclaiming} AND").replace("COPYRIGHT HOLDER OR", f"{liable} OR")
+                .replace("the copyright holder nor", f"{named} nor"))
+        form = form if numbered else re.sub(r"(?m)^\d\. ", "* ", form)
+        forms.append("\n".join((title.format(n=clauses, name=BSD_NAMES[clauses]), reserved, form)))
+    return forms
+
+
+# A line that starts so is a copyright line, unless a licence's own sentence goes on there.
+_COPYRIGHT_LINE = (
+    r"(?m)^\W*(?:copyright\b(?!\W+(?:also|and|are|disclaimer|doctrines|holders?|if|interest|law|license|like|line|notices?"
+    r"|of|on|or|owner|ownership|patent|permission|resulting|statement|the\W+(?:software|library|program)|those|treaty)\b)"
+    r"|©|\(c\)(?!\W+(?:representations|the|under|you)\b)).*$")
+
+
 def canonical_digest(text: Column) -> Column:
     """SHA-256 of the canonical form; null when nothing is left of the text."""
-    form = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|©|\(c\)).*$", " ")
+    form = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
     form = F.concat(F.lit(" "), F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, standard in EQUIVALENT_SPELLINGS.items():
         plain = spelling.replace("-", " ")
@@ -84,7 +136,7 @@ def canonical_digest(text: Column) -> Column:
 
 def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] | None = None) -> DataFrame:
     """``license`` and ``digest`` of the known texts, one row per digest."""
-    rows = spark.createDataFrame(licenses or KNOWN_LICENSES, "license string, text string")
+    rows = spark.createDataFrame(licenses or [*KNOWN_LICENSES, *full_texts()], "license string, text string")
     return (rows.select("license", canonical_digest(F.col("text")).alias("digest"))
             .where("digest IS NOT NULL").groupBy("digest").agg(F.min("license").alias("license")))
 
