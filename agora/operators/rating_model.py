@@ -34,10 +34,14 @@ def labelled_reviews(reviews: DataFrame) -> DataFrame:
     ``level`` is the folded expertise and ``opening`` the review's first word
     (its opening interjection), both with a placeholder when absent.
     """
+    return _with_features(reviews.filter(F.col("rating").between(1, 5)))
+
+
+def _with_features(reviews: DataFrame) -> DataFrame:
     def folded(col):
         return F.coalesce(F.nullif(F.lower(F.trim(col)), F.lit("")), F.lit("unstated"))
 
-    return (reviews.filter(F.col("rating").between(1, 5) & F.col("review").isNotNull())
+    return (reviews.filter(F.col("review").isNotNull())
             .dropDuplicates(["review_id"])
             .select("review_id", "review", "rating",
                     folded(F.col("expertise")).alias("level"),
@@ -87,3 +91,18 @@ def review_rating_model(reviews: DataFrame, model_path: str) -> DataFrame:
     held_out = labelled_reviews(reviews).filter(
         F.pmod(F.col("review_id"), F.lit(HOLDOUT_MODULUS)) == 0)
     return score_reviews(model, held_out)
+
+
+def predicted_ratings(reviews: DataFrame, model_path: str) -> DataFrame:
+    """Train, save and reload the model, and score every review that has a text.
+
+    ``actual`` is null without a rating from 1 to 5. ``held_out`` marks the rated
+    reviews that the model was not trained on, which tell its accuracy.
+    """
+    train_rating_model(reviews, model_path)
+    model = PipelineModel.load(model_path)
+    rated = labelled_reviews(reviews)
+    unrated = (_with_features(reviews.withColumn("rating", F.lit(None).cast(reviews.schema["rating"].dataType)))
+               .join(rated.select("review_id"), "review_id", "left_anti").select(*rated.columns))
+    held_out = F.col("actual").isNotNull() & (F.pmod("review_id", F.lit(HOLDOUT_MODULUS)) == 0)
+    return score_reviews(model, rated.union(unrated)).withColumn("held_out", F.coalesce(held_out, F.lit(False)))

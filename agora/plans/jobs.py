@@ -429,8 +429,8 @@ def like_counts_merge(spark, base_dir):
 
 # Learned models: the trained pipeline is saved under the checkpoint root.
 def review_rating_model(spark, base_dir):
-    return rating_model.review_rating_model(read_table(spark, base_dir, "reviews"),
-                                            scratch_path(spark, "rating-model"))
+    return rating_model.predicted_ratings(read_table(spark, base_dir, "reviews"),
+                                          scratch_path(spark, "rating-model"))
 
 
 # Streams: each run gets a fresh output and checkpoint folder.

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from agora.operators import rating_model
+from agora.plans import jobs
 from agora.session import local_path, scratch_path
 from agora.sources.forum import read_table
 
@@ -45,3 +46,13 @@ def test_odd_rows_are_scored_or_skipped(spark):
     scored = rating_model.review_rating_model(reviews, scratch_path(spark, "rating-odd"))
     ids = sorted(r.review_id for r in scored.collect())
     assert ids == [i for i in range(1, 60) if i % 5 == 0]
+
+
+def test_every_review_with_a_text_is_scored(spark, sf_tiny):
+    reviews = read_table(spark, sf_tiny, "reviews")
+    scored = {r.review_id: r for r in jobs.review_rating_model(spark, sf_tiny).collect()}
+    with_text = {r.review_id for r in reviews.where("review IS NOT NULL").select("review_id").collect()}
+    rated = {r.review_id for r in rating_model.labelled_reviews(reviews).collect()}
+    assert set(scored) == with_text
+    assert {i for i, r in scored.items() if r.actual is not None} == rated
+    assert {i for i, r in scored.items() if r.held_out} == {i for i in rated if i % 5 == 0}
