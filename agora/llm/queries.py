@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import (decontamination, embedding_duplicates, host_reputation, html_extraction, language_id,
-                       licenses, mixing, near_duplicates, repeated_passages, secret_scan)
+from agora.llm import (centroid_clusters, decontamination, embedding_duplicates, host_reputation, html_extraction,
+                       language_id, licenses, mixing, near_duplicates, repeated_passages, secret_scan)
 
 # Editorial decisions on sites: verdict and host/path. The longest rule that fits a page decides.
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -86,3 +86,8 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of 50 words or more that two documents share, small changes allowed."""
     return repeated_passages.repeated_passages(_table(spark, base_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding of 64 components with its cluster, of eight."""
+    return centroid_clusters.cluster_embeddings(_table(spark, base_dir, "embeddings"))
