@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.llm import (centroid_clusters, decontamination, embedding_duplicates, host_reputation, html_extraction,
-                       language_id, licenses, mixing, near_duplicates, repeated_passages, secret_scan)
+                       language_id, licenses, mixing, near_duplicates, repeated_passages, secret_scan, token_files)
+from agora.session import scratch_path
 
 # Editorial decisions on sites: verdict and host/path. The longest rule that fits a page decides.
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -91,3 +94,12 @@ def repeated_document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every embedding of 64 components with its cluster, of eight."""
     return centroid_clusters.cluster_embeddings(_table(spark, base_dir, "embeddings"))
+
+
+def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's place in token files written for the corpus, with a checksum of its ids."""
+    folder = scratch_path(spark, "token-files")
+    token_files.write_token_files(_table(spark, base_dir, "documents"), folder,
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
