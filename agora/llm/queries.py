@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.llm import (centroid_clusters, decontamination, embedding_duplicates, host_reputation, html_extraction,
-                       language_id, licenses, mixing, near_duplicates, repeated_passages, secret_scan, token_files)
+                       language_id, licenses, mixing, near_duplicates, repeated_passages, secret_scan, token_alignment,
+                       token_files)
 from agora.session import scratch_path
 
 # Editorial decisions on sites: verdict and host/path. The longest rule that fits a page decides.
@@ -103,3 +104,14 @@ def document_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
                                   os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align_documents(
+        _table(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+        os.path.join(folder, "piece_bpe_32k.model"))
+    return token_alignment.score_alignments(aligned).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+        F.col("groups").alias("groups_sha256"))

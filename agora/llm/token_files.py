@@ -23,6 +23,7 @@ import os
 import struct
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,12 @@ class WordEncoder:
         return np.bincount(np.concatenate([*ids, np.empty(0, np.uint32)]), times, self.size).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder per Python process, so that its tasks share the words met before."""
+    return WordEncoder(path)
+
+
 def pack(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """(control bytes, numbers) of a sequence of ranks below 2^32."""
     more = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
@@ -98,7 +105,7 @@ def unpack(control: bytes, numbers: bytes, count: int) -> np.ndarray:
 def frequency_ranked_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID, text_col: str = "text") -> list[int]:
     """All ids that occur in the texts, most frequent first; at most the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = WordEncoder(tokenizer), 0
+        encoder, total = word_encoder(tokenizer), 0
         for _, texts in text_chunks(batches, "text"):
             total = total + encoder.count(texts)
             total[end_id] += len(texts)
@@ -121,7 +128,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     ids = frequency_ranked_ids(docs, tokenizer, end_id, text_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         rank = np.zeros(max(encoder.size, end_id + 1), np.uint32)
         rank[ids] = np.arange(len(ids))
         for batch, texts in text_chunks(batches, "text"):
