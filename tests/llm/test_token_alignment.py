@@ -75,7 +75,7 @@ def test_ranges_cut_anywhere_join_to_the_whole_text(text, size):
 @pytest.mark.parametrize("range_bytes", [2 ** 16, 700])
 def test_documents_match_brute_force(spark, odd_docs, odd_texts, no_docs, range_bytes):
     extra = ["<|endoftext|> <s> x", "a▁b", "trail  ", "  lead", " ", "\u0000 �", "x\n  y \n z", "ends\n"]
-    docs = odd_docs.where("doc_id IS NULL OR doc_id <> 12").select("doc_id", "text", "id", "n_chars").union(
+    docs = odd_docs.where("coalesce(length(text), 0) < 5000").select("doc_id", "text", "id", "n_chars").union(
         spark.createDataFrame([(100 + i, t, 0, 0) for i, t in enumerate(extra)], "doc_id long, text string, a long, b long"))
     rows = [(r.doc_id, r.text, plain_alignment(r.text or "")) for r in docs.collect()]
     links = Counter(p for _, _, found in rows if found for p in found[3])
@@ -92,3 +92,11 @@ def test_documents_match_brute_force(spark, odd_docs, odd_texts, no_docs, range_
            for r in score_alignments(align_documents(docs, *PATHS, range_bytes=range_bytes)).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
     assert score_alignments(align_documents(no_docs, *PATHS)).collect() == []
+
+
+def test_long_documents_do_not_depend_on_the_ranges(spark, odd_docs):
+    long_docs = odd_docs.where("length(text) > 50000")
+    results = [{r.id: (r.n_a, r.n_b, r.n_links, r.n_best, r.count_sum, r.groups) for r in
+                score_alignments(align_documents(long_docs, *PATHS, range_bytes=size)).collect()}
+               for size in (2 ** 30, 2 ** 12)]
+    assert len(results[0]) == 2 and results[0] == results[1]
