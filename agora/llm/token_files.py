@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import os
 import struct
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -52,31 +52,18 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.size = self.tokenizer.get_vocab_size()
         self.known: dict[str, bytes] = {}
 
-    def learn(self, words: set[str]) -> None:
-        """Make sure that the ids of ``words`` are known."""
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        words = set().union(*split)
         if len(self.known) > KNOWN_WORDS:
-            self.known = {}
+            self.known = {w: self.known[w] for w in words & self.known.keys()}
         new = list(words - self.known.keys())
         for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoding.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [(t or "").split(" ") for t in texts]
-        self.learn(set().union(*split))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
-
-    def count(self, texts: list[str | None]) -> np.ndarray:
-        """How often each id occurs in the texts."""
-        words = Counter()
-        for text in texts:
-            words.update((text or "").split(" "))
-        self.learn(set(words))
-        ids = [np.frombuffer(self.known[w], "<u4") for w in words]
-        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)), [len(i) for i in ids])
-        return np.bincount(np.concatenate([*ids, np.empty(0, np.uint32)]), times, self.size).astype(np.int64)
+            self.known[word] = array("I", encoding.ids).tobytes()
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -102,18 +89,32 @@ def unpack(control: bytes, numbers: bytes, count: int) -> np.ndarray:
     return parts.view("<u4").ravel()
 
 
-def frequency_ranked_ids(docs: DataFrame, tokenizer: str, end_id: int = END_ID, text_col: str = "text") -> list[int]:
-    """All ids that occur in the texts, most frequent first; at most the vocabulary."""
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and ``ids``, the token ids of the whole text and ``end_id`` in 32 bits each."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = word_encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        for batch, texts in text_chunks(batches, "text"):
+            ids = pa.array([i + end for i in encoder.encode(texts)], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "ids"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(encode, "id long, ids binary")
+
+
+def ids_by_frequency(tokens: DataFrame) -> list[int]:
+    """All ids that occur, most frequent first; at most the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = word_encoder(tokenizer), 0
-        for _, texts in text_chunks(batches, "text"):
-            total = total + encoder.count(texts)
-            total[end_id] += len(texts)
+        total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column("ids"):
+                found = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(total))
+                found[:len(total)] += total
+                total = found
         ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.atleast_1d(total)[ids])], ["id", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
 
-    counts = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "id long, n long")
-    return [r.id for r in counts.groupBy("id").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").collect()]
+    counts = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return [r.id for r in counts.orderBy(F.desc("n"), "id").collect()]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID, id_col: str = "doc_id",
@@ -125,23 +126,24 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     other and rows without one come first. A null text holds ``end_id`` only.
     """
     spark = docs.sparkSession
-    ids = frequency_ranked_ids(docs, tokenizer, end_id, text_col)
+    store = StepTables(spark, "token-records")
+    tokens = store.keep(encode_documents(docs, tokenizer, end_id, id_col, text_col))
+    ids = ids_by_frequency(tokens)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer)
-        rank = np.zeros(max(encoder.size, end_id + 1), np.uint32)
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank = np.zeros(max(ids, default=0) + 1, np.uint32)
         rank[ids] = np.arange(len(ids))
-        for batch, texts in text_chunks(batches, "text"):
-            doc_ids, records = batch.column("id"), []
-            for doc_id, tokens in zip(doc_ids.to_pylist(), encoder.encode(texts)):
-                control, numbers = pack(rank[np.append(tokens, np.uint32(end_id))])
-                header = struct.pack(_HEADER, doc_id or 0, doc_id is not None, len(tokens) + 1, len(numbers))
+        for batch in batches:
+            records = []
+            for doc_id, tokens in zip(batch.column("id").to_pylist(), batch.column("ids")):
+                ranks = rank[np.frombuffer(tokens.as_buffer(), "<u4")]
+                control, numbers = pack(ranks)
+                header = struct.pack(_HEADER, doc_id or 0, doc_id is not None, len(ranks), len(numbers))
                 records.append(header + control + numbers)
-            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(records, pa.binary())], ["id", "record"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(records, pa.binary())], ["id", "record"])
 
-    store = StepTables(spark, "token-records")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    records = store.keep(rows.mapInArrow(encode, "id long, record binary"))
+    records = store.keep(tokens.mapInArrow(shorten, "id long, record binary"))
+    store.keep_only(records)
     size = records.agg(F.sum(F.octet_length("record"))).first()[0] or 0
     (records.repartitionByRange(size // file_bytes + 1, "id").sortWithinPartitions("id", "record")
      .select(F.col("record").cast("string")).write.text(f"{folder}/tokens", lineSep="\n"))

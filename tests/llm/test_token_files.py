@@ -28,7 +28,8 @@ def test_packing_round_trip(ranks):
 @given(st.text(st.sampled_from("aB' \n\t́é1.Σ日<|> ") | st.characters(exclude_categories=["Cs"])))
 def test_words_encode_like_whole_texts(text):
     encoder = test_words_encode_like_whole_texts.encoder
-    assert encoder.encode([text])[0].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    ids = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
+    assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 test_words_encode_like_whole_texts.encoder = WordEncoder(WORDS)
