@@ -22,6 +22,8 @@ import hashlib
 import os
 import re
 import uuid
+from array import array
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -39,7 +41,7 @@ from agora.sources.steps import StepTables
 RANGE_BYTES = 64 * 2 ** 10
 JOINED_AT_ONCE = 16
 FREQUENT = 100_000
-KNOWN_STRETCHES = 300_000
+KNOWN_STRETCHES = 200_000
 # The space between two stretches; it belongs to the second.
 _CUT = re.compile(r"(?<=\S) ")
 _CLOSED = "faithful boolean, n_a long, n_b long, n_groups long, groups string, pairs array<long>, times array<int>"
@@ -78,6 +80,8 @@ def link_tokens(a: list[int], a_sizes: list[int], b: list[int], b_sizes: list[in
 
     A group is written ``a1,a2|b1``. Sizes are in bytes and never zero.
     """
+    if len(a) == 1 or len(b) == 1:
+        return [",".join(map(str, a)) + "|" + ",".join(map(str, b))], [(i << 32) + j for i in a for j in b]
     groups, pairs, i, j = [], [], 0, 0
     from_a, from_b, a_end, b_end = 0, 0, a_sizes[0], b_sizes[0]
     while True:
@@ -110,40 +114,36 @@ class StretchAligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i in range(self.b.get_piece_size()) for p in [self.b.id_to_piece(i)]]
         self.space = self.b.piece_to_id("▁")
-        self.forget()
-
-    def forget(self) -> None:
-        self.number: dict[str, int] = {}
-        self.known: list[Closed] = []
+        self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
 
     def learn(self, stretches: set[str]) -> None:
         """Align the stretches not known yet; each stands without the space before it."""
         if len(self.known) > KNOWN_STRETCHES:
-            self.forget()
-        new = list(stretches - self.number.keys())
+            self.known = {s: self.known[s] for s in stretches & self.known.keys()}
+        new = list(stretches - self.known.keys())
         in_a = self.a.encode_batch_fast([" " + s for s in new], add_special_tokens=False)
         for stretch, encoding, b in zip(new, in_a, self.b.encode(new, num_threads=1)):
-            self.number[stretch] = len(self.known)
-            self.known.append(self._align(" " + stretch, encoding.ids, b or [self.space]))
+            self.known[stretch] = self._align(" " + stretch, encoding.ids, b or [self.space])
 
-    def _align(self, text: str, a: list[int], b: list[int]) -> Closed:
-        a_parts, b_parts = [self.a_bytes.get(i, b"") for i in a], [self.b_bytes[i] for i in b]
+    def _align(self, text: str, a: list[int], b: list[int]) -> tuple[int, int, int, str, bytes] | None:
+        """Tokens of each, groups, their text and their pairs; None if the tokens don't spell the text."""
+        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
         if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
-            return Closed(faithful=False)
+            return None
         groups, pairs = link_tokens(a, list(map(len, a_parts)), b, list(map(len, b_parts)))
-        return Closed(True, len(a), len(b), len(groups), ";".join(groups), np.array(pairs, np.int64),
-                      np.ones(len(pairs), np.int32))
+        return len(a), len(b), len(groups), ";".join(groups), array("q", pairs).tobytes()
 
     def close(self, stretches: list[str]) -> Closed:
         """The groups of consecutive stretches, all known."""
-        numbers = np.fromiter(map(self.number.__getitem__, stretches), np.int64, len(stretches))
-        parts = [self.known[n] for n in numbers.tolist()]
-        distinct, times = np.unique(numbers, return_counts=True)
-        once = [self.known[n] for n in distinct.tolist()]
-        return Closed(all(p.faithful for p in once), sum(p.n_a for p in parts), sum(p.n_b for p in parts),
-                      sum(p.n_groups for p in parts), ";".join([p.groups for p in parts]),
-                      np.concatenate([p.pairs for p in once]),
-                      np.repeat(times, [len(p.pairs) for p in once]).astype(np.int32))
+        counts = Counter(stretches)
+        once = [self.known[s] for s in counts]
+        if None in once:
+            return Closed(faithful=False)
+        n_a, n_b, n_groups, _, pairs = zip(*once)
+        times = np.fromiter(counts.values(), np.int64, len(counts))
+        return Closed(True, int(times @ n_a), int(times @ n_b), int(times @ n_groups),
+                      ";".join([self.known[s][3] for s in stretches]), np.frombuffer(b"".join(pairs), np.int64),
+                      np.repeat(times, [len(p) // 8 for p in pairs]).astype(np.int32))
 
     def fragment(self, text: str) -> Fragment:
         """The fragment of one byte range."""
