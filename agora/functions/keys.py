@@ -47,3 +47,13 @@ def once(df: DataFrame, key: str = "id") -> DataFrame:
 def receiver_ids(receivers: DataFrame, alias: str, key: str = "id") -> DataFrame:
     """The key column of a receiver frame, renamed for a join."""
     return receivers.select(F.col(key).alias(alias))
+
+
+def once_by_repeats(df: DataFrame, key: str = "id") -> DataFrame:
+    """Like ``once``, but only rows whose key repeats are shuffled with all their columns.
+
+    For tables with long texts and few copies.
+    """
+    repeated = df.groupBy(key).count().filter("count > 1").select(key)
+    copies = df.join(repeated, key, "left_semi").dropDuplicates([key])
+    return df.join(repeated, key, "left_anti").unionByName(copies)

@@ -113,20 +113,23 @@ def user_update(users: DataFrame, changes: DataFrame) -> DataFrame:
     return last.join(stored, "id").select("id", "seq", "old_name", "name")
 
 
+def saved_users(users: DataFrame, updated: DataFrame, inserted: DataFrame) -> DataFrame:
+    """The members after a batch, from what ``user_update`` and ``user_insert`` return."""
+    renames = updated.select("id", F.col("name").alias("new_name"), F.lit(True).alias("matched"))
+    kept = (users.select("id", "name").dropDuplicates(["id"]).join(renames, "id", "left")
+            .select("id", F.when(F.col("matched"), F.col("new_name"))
+                    .otherwise(F.col("name")).alias("name")))
+    return kept.unionByName(inserted.select("id", "name"))
+
+
 def user_save_batch(users: DataFrame, changes: DataFrame) -> WriteResult:
     """Apply a batch of member saves: renames, inserts and rejected saves.
 
     Updates see the table as it was before the batch. Members the batch does
     not touch keep their stored row, NULL names included; copies collapse.
-    An explicit match flag (not ``coalesce``) decides which name wins.
     """
-    renames = user_update(users, changes).select("id", F.col("name").alias("new_name"),
-                                                 F.lit(True).alias("matched"))
-    kept = (users.select("id", "name").dropDuplicates(["id"]).join(renames, "id", "left")
-            .select("id", F.when(F.col("matched"), F.col("new_name"))
-                    .otherwise(F.col("name")).alias("name")))
     inserted = user_insert(users, changes)
-    table = kept.unionByName(inserted.select("id", "name"))
+    table = saved_users(users, user_update(users, changes), inserted)
     rejected = changes.filter(F.col("name").isNull()).select("seq", "id")
     return WriteResult(rows=table, rejected=rejected, inserted=inserted)
 

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import (cooccurrence, count_merge, graphs, integrity, lookups, metrics,
-                             mutations, rankings, rating_model, recommendations, relations,
-                             reviews, similarity, sketches, social, threads)
-from agora.plans import reports
+from agora.functions.keys import once_by_repeats
+from agora.operators import (consistency, cooccurrence, count_merge, double_submits, graphs,
+                             integrity, lookups, metrics, mutations, rankings, rating_model,
+                             recommendations, relations, reviews, similarity, sketches, social,
+                             threads)
+from agora.plans import batch_import, reports
 from agora.session import scratch_path
 from agora.sources import additions, io
 from agora.sources.forum import load_forum, read_table
@@ -310,6 +312,20 @@ def edge_import(spark, base_dir, added_dir=None):
           for name in ("question_follows", "question_likes")], drafts))
 
 
+def forum_batch_import(spark, base_dir):
+    """Apply all saves and drafts in turn, writing the five tables to a new folder."""
+    batches = [read_table(spark, base_dir, name) for name in
+               ("user_changes", "question_drafts", "reply_drafts", "edge_drafts")]
+    return batch_import.import_batches(spark, _forum(spark, base_dir), *batches,
+                                       scratch_path(spark, "batch-import"))
+
+
+def forum_consistent_copy(spark, base_dir):
+    """Write a copy that meets every constraint; returns the rows left out."""
+    return consistency.write_consistent_copy(spark, _forum(spark, base_dir),
+                                             scratch_path(spark, "consistent-copy"))
+
+
 # Reviews.
 def review_cards(spark, base_dir):
     return reviews.review_cards(read_table(spark, base_dir, "reviews"))
@@ -341,6 +357,17 @@ def review_late_arrivals(spark, base_dir):
                                         DEFAULT_LATE_THRESHOLD_US)
 
 
+def review_double_submits(spark, base_dir):
+    """Reviews sent again within a minute; the others are written to a new folder."""
+    reviews = read_table(spark, base_dir, "reviews")
+    target = scratch_path(spark, "double-submits")
+    double_submits.review_double_submits(reviews).write.parquet(f"{target}/listed.parquet")
+    listed = spark.read.parquet(f"{target}/listed.parquet")
+    once_by_repeats(reviews, "review_id").join(listed, "review_id", "left_anti").write.parquet(
+        f"{target}/reviews.parquet")
+    return listed
+
+
 # Reports.
 def user_activity_summary(spark, base_dir):
     return reports.user_activity_summary(_forum(spark, base_dir))
@@ -429,7 +456,7 @@ def like_counts_merge(spark, base_dir):
 
 # Learned models: the trained pipeline is saved under the checkpoint root.
 def review_rating_model(spark, base_dir):
-    return rating_model.predicted_ratings(read_table(spark, base_dir, "reviews"),
+    return rating_model.review_rating_model(read_table(spark, base_dir, "reviews"),
                                           scratch_path(spark, "rating-model"))
 
 

@@ -50,9 +50,18 @@ def test_odd_rows_are_scored_or_skipped(spark):
 
 def test_every_review_with_a_text_is_scored(spark, sf_tiny):
     reviews = read_table(spark, sf_tiny, "reviews")
-    scored = {r.review_id: r for r in jobs.review_rating_model(spark, sf_tiny).collect()}
+    scored = {r.review_id: r for r in rating_model.predicted_ratings(
+        reviews, scratch_path(spark, "rating-all")).collect()}
     with_text = {r.review_id for r in reviews.where("review IS NOT NULL").select("review_id").collect()}
     rated = {r.review_id for r in rating_model.labelled_reviews(reviews).collect()}
     assert set(scored) == with_text
     assert {i for i, r in scored.items() if r.actual is not None} == rated
     assert {i for i, r in scored.items() if r.held_out} == {i for i in rated if i % 5 == 0}
+
+
+def test_job_returns_held_out_reviews_only(spark, sf_tiny):
+    scored = jobs.review_rating_model(spark, sf_tiny)
+    rated = rating_model.labelled_reviews(read_table(spark, sf_tiny, "reviews"))
+    assert scored.columns == ["review_id", "predicted_rating", "actual"]
+    assert ({r.review_id for r in scored.collect()}
+            == {r.review_id for r in rated.collect() if r.review_id % 5 == 0})
