@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from agora.functions.keys import once_by_repeats
 from agora.operators import (consistency, cooccurrence, count_merge, double_submits, graphs,
                              integrity, lookups, metrics, mutations, rankings, rating_model,
-                             recommendations, relations, reviews, similarity, sketches, social,
-                             threads)
+                             recommendations, relations, reviews, search, similarity, sketches,
+                             social, threads)
 from agora.plans import batch_import, reports
 from agora.session import scratch_path
 from agora.sources import additions, io
@@ -398,6 +398,19 @@ def co_liked_questions(spark, base_dir):
     return cooccurrence.co_liked_questions(_forum(spark, base_dir))
 
 
+# Search.
+def question_search_index(spark, base_dir):
+    """The word index of all questions, stored for lookups of single words."""
+    return search.write_index(search.search_index(_forum(spark, base_dir)), scratch_path(spark, "search-index"))
+
+
+def question_draft_matches(spark, base_dir):
+    """The stored questions most relevant to each question draft's title."""
+    total = read_table(spark, base_dir, "questions").select("id").distinct().count()
+    return search.rank_matches(question_search_index(spark, base_dir), total,
+                               read_table(spark, base_dir, "question_drafts"), DEFAULT_TOP_N)
+
+
 # Threads and member graphs.
 def reply_depth(spark, base_dir):
     return threads.reply_depth(_forum(spark, base_dir))
