@@ -82,6 +82,12 @@ def reply_depth(forum: Forum) -> DataFrame:
         (F.col("root_id").isNull() | F.col("broken")).alias("broken"))
 
 
+def thread_depth_histogram(forum: Forum) -> DataFrame:
+    """Replies per question and depth; those on or below a parent cycle have depth NULL."""
+    return (reply_depth(forum).groupBy("question_id", "depth")
+            .agg(F.count(F.lit(1)).alias("replies")))
+
+
 def reply_descendants(forum: Forum) -> DataFrame:
     """Every (ancestor, descendant, distance) pair over existing replies.
 
@@ -205,6 +211,9 @@ SELECT r.id AS reply_id, r.question_id,
 FROM nodes r JOIN ends e ON e.reply_id = r.id JOIN nodes l ON l.id = e.last CROSS JOIN bound b
 """
 
+THREAD_DEPTH_HISTOGRAM_SQL = f"""
+SELECT question_id, depth, count(*) AS replies FROM ({REPLY_DEPTH_SQL}) GROUP BY question_id, depth"""
+
 THREAD_SIZES_SQL = """
 WITH RECURSIVE nodes AS (SELECT DISTINCT id, parent_id, question_id, author_id FROM replies),
 walk(root_id, reply_id, d) AS (

@@ -13,15 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora.functions.keys import once_by_repeats
-from agora.operators import (consistency, cooccurrence, count_merge, double_submits, graphs,
-                             integrity, lookups, metrics, mutations, rankings, rating_model,
-                             recommendations, relations, reviews, search, similarity, sketches,
+from agora.operators import (consistency, cooccurrence, cores, count_merge, double_submits, graphs,
+                             integrity, lookups, metrics, mutations, name_history, rankings,
+                             rating_model, recommendations, relations, reviews, search, similarity, sketches,
                              social, threads)
 from agora.plans import batch_import, reports
 from agora.session import scratch_path
 from agora.sources import additions, io
 from agora.sources.forum import load_forum, read_table
 from agora.streaming import counts as stream_counts
+from agora.streaming import notifications
 from agora.streaming import reviews as stream_reviews
 
 # Default parameters. Question 1 and member 2 are the busiest keys of the forum.
@@ -263,6 +264,11 @@ def user_save_batch(spark, base_dir):
     return read_table(spark, target, "users")
 
 
+def user_name_history(spark, base_dir):
+    return name_history.user_name_history(read_table(spark, base_dir, "users"),
+                                          read_table(spark, base_dir, "user_changes"))
+
+
 def change_batch_check(spark, base_dir):
     users, changes = read_table(spark, base_dir, "users"), read_table(spark, base_dir,
                                                                        "user_changes")
@@ -420,6 +426,10 @@ def reply_descendants(spark, base_dir):
     return threads.reply_descendants(_forum(spark, base_dir))
 
 
+def thread_depth_histogram(spark, base_dir):
+    return threads.thread_depth_histogram(_forum(spark, base_dir))
+
+
 def thread_sizes(spark, base_dir):
     return threads.thread_sizes(_forum(spark, base_dir))
 
@@ -436,6 +446,10 @@ def user_reply_components(spark, base_dir):
     return graphs.user_reply_components(_forum(spark, base_dir))
 
 
+def user_reply_cores(spark, base_dir):
+    return cores.user_reply_cores(_forum(spark, base_dir))
+
+
 def user_influence_rank(spark, base_dir):
     return graphs.user_influence_rank(_forum(spark, base_dir))
 
@@ -486,6 +500,10 @@ def review_daily_stream(spark, base_dir):
     return stream_reviews.review_daily_stream(spark, base_dir, scratch_path(spark, "daily"))
 
 
+def review_expertise_drift(spark, base_dir):
+    return stream_reviews.review_expertise_drift(spark, base_dir, scratch_path(spark, "expertise"))
+
+
 def approx_daily_reviewers(spark, base_dir):
     return stream_reviews.approx_daily_reviewers(spark, base_dir,
                                                  scratch_path(spark, "reviewers"))
@@ -503,3 +521,7 @@ def follow_count_stream(spark, base_dir):
 def most_liked_stream(spark, base_dir):
     return stream_counts.most_liked_stream(spark, base_dir, scratch_path(spark, "board"),
                                            DEFAULT_TOP_N)
+
+
+def follow_notifications(spark, base_dir):
+    return notifications.follow_notifications(spark, base_dir, scratch_path(spark, "notifications"))

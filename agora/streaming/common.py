@@ -70,13 +70,17 @@ def changelog_writer(path: str):
     return write
 
 
-def latest_per_key(changes: DataFrame, path: str, key: list[str], columns: list[str]) -> DataFrame:
+def latest_per_key(changes: DataFrame, path: str, key: list[str], columns: list[str],
+                   until: int | None = None) -> DataFrame:
     """The newest row per key of a changelog table with the columns of ``changes``.
 
-    The declared columns make a log without any row readable.
+    The declared columns make a log without any row readable. ``until`` leaves
+    out what later batches wrote.
     """
     schema = StructType([*changes.schema.fields, StructField("batch_id", LongType())])
     log = changes.sparkSession.read.schema(schema).parquet(path)
+    if until is not None:
+        log = log.filter(F.col("batch_id") <= until)
     latest = log.groupBy(*key).agg(
         F.max_by(F.struct(*columns), F.col("batch_id")).alias("row"))
     return latest.select(*key, *[F.col(f"row.{c}").alias(c) for c in columns])

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.text import review_card_columns
+from agora.functions.text import fold_name, review_card_columns
+from agora.sources.schemas import EXPERTISE_PLACEHOLDER_VALUE
 from agora.streaming.common import changelog_writer, latest_per_key, read_stream, run_available
 
 
@@ -65,6 +66,28 @@ def review_daily_stream(spark: SparkSession, base_dir: str, out_dir: str,
     return latest_per_key(daily, log, ["day"], ["reviews", "rated", "avg_rating"])
 
 
+def review_expertise_drift(spark: SparkSession, base_dir: str, out_dir: str,
+                           timeout_s: float | None = None) -> DataFrame:
+    """Reviews per submission week and folded expertise, and their share of the week.
+
+    Weeks start on Monday. The stream keeps the counts; shares follow from them
+    when the table is read, so a late review corrects its whole week.
+    """
+    label = F.coalesce("expertise", F.lit(EXPERTISE_PLACEHOLDER_VALUE))
+    weekly = (read_stream(spark, base_dir, "reviews").dropDuplicates(["review_id"])
+              .groupBy(F.to_date(F.date_trunc("week", "submitted_at")).alias("week"), fold_name(label).alias("expertise"))
+              .agg(F.count(F.lit(1)).alias("reviews")))
+    log = f"{out_dir}/expertise_log"
+    query = (weekly.writeStream.outputMode("update").foreachBatch(changelog_writer(log))
+             .option("checkpointLocation", f"{out_dir}/_checkpoints/expertise")
+             .trigger(availableNow=True).start())
+    run_available(query, timeout_s)
+    counts = latest_per_key(weekly, log, ["week", "expertise"], ["reviews"])
+    totals = counts.groupBy("week").agg(F.sum("reviews").alias("total"))
+    return counts.join(totals, "week").select(
+        "week", "expertise", "reviews", (F.col("reviews") / F.col("total")).alias("share"))
+
+
 def approx_daily_reviewers(spark: SparkSession, base_dir: str, out_dir: str, lg_k: int = 14,
                            timeout_s: float | None = None) -> DataFrame:
     """Estimated distinct non-NULL reviewer names per submission day.
@@ -99,3 +122,12 @@ SELECT CAST(submitted_at AS DATE) AS day, count(*) AS reviews,
        avg(CASE WHEN rating BETWEEN 1 AND 5 THEN rating END) AS avg_rating
 FROM r GROUP BY 1
 """
+
+REVIEW_EXPERTISE_DRIFT_SQL = """
+WITH r AS (SELECT DISTINCT review_id, submitted_at, expertise FROM reviews)
+SELECT CAST(date_trunc('week', submitted_at) AS DATE) AS week,
+       lower(trim(nfc_normalize(coalesce(expertise, 'Select Cooking Expertise')), chr(32) || chr(9) || chr(10) || chr(13) || chr(160)))
+         AS expertise,
+       count(*) AS reviews, count(*) / sum(count(*)) OVER (PARTITION BY week) AS share
+FROM r GROUP BY 1, 2
+"""

@@ -7,6 +7,7 @@ import os
 from agora.session import scratch_path
 from agora.sources.forum import read_table
 from agora.streaming import counts, reviews
+from agora.streaming.notifications import FOLLOW_NOTIFICATIONS_SQL, follow_notifications
 from tests.compare import assert_same
 
 
@@ -45,3 +46,14 @@ def test_like_count_stream_restart_counts_once(spark, sf_small):
     counts.like_count_stream(spark, base, out)
     result = counts.like_count_stream(spark, base, out)
     assert_same(result, sf_small, counts.LIKE_COUNT_SQL)
+
+
+def test_notifications_count_each_follow_and_reply_once(spark, sf_small):
+    base = scratch_path(spark, "stream-src").removeprefix("file:")
+    out = scratch_path(spark, "stream-out")
+    arrivals = [_split_copy(spark, sf_small, t, base) for t in ("question_follows", "replies")]
+    for arrive in arrivals:
+        follow_notifications(spark, base, out)
+        arrive()
+    follow_notifications(spark, base, out, max_files_per_trigger=1)
+    assert_same(follow_notifications(spark, base, out), sf_small, FOLLOW_NOTIFICATIONS_SQL)
