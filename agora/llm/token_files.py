@@ -35,8 +35,9 @@ from agora.llm.words import text_chunks
 from agora.sources.steps import StepTables
 
 END_ID = 1
-FILE_BYTES = 64 * 2 ** 20
-KNOWN_WORDS = 500_000
+# A task that reads a file holds a few copies of it.
+FILE_BYTES = 16 * 2 ** 20
+KNOWN_WORDS = 200_000
 _HEADER = "<qBQQ"
 # The lengths, from 1 to 4 bytes, of the four numbers that each control byte stands for.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
