@@ -6,10 +6,10 @@ its violations. Every check scans each table once:
 
 * primary keys: one aggregation of ids per table;
 * NOT NULL: one pass that tags each row with its NULL required columns;
-* foreign keys: the child's distinct key values (pre-aggregated on the map
-  side, so a hot key is one row per task) are anti-joined with the parent's
-  ids; only the few missing values are joined back to the child rows, a join
-  that adaptive execution broadcasts when the missing set is small.
+* foreign keys: all keys of a child table are checked together. Their distinct
+  values (pre-aggregated on the map side, so a hot key is one row per task) are
+  anti-joined with the parents' ids; only the few missing values are joined back
+  to the child rows, a join that adaptive execution broadcasts or splits.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agora.functions.keys import once
 from agora.functions.text import fold_name
 from agora.sources.forum import Forum
 from agora.sources.schemas import FOREIGN_KEYS, FORUM_TABLES, REQUIRED_COLUMNS
@@ -51,6 +52,28 @@ REPEATED_EDGE_PAIRS_SQL = " UNION ALL ".join(
     f"min(id) AS first_id FROM {t} WHERE author_id IS NOT NULL AND question_id IS NOT NULL "
     f"GROUP BY author_id, question_id HAVING count(DISTINCT id) > 1"
     for t in ("question_follows", "question_likes"))
+FORUM_LOAD_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t}) WHERE "
+    + " OR ".join(f"{c} IS NULL" for c in REQUIRED_COLUMNS[t]) + ") AS null_violations, "
+    f"(SELECT count(*) FROM (SELECT id FROM {t} WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)) AS repeated_ids"
+    for t in FORUM_TABLES)
+FORUM_REPLACE_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in FORUM_TABLES)
+INTEGRITY_REPORT_SQL = f"""
+WITH n AS (SELECT table_name, id, count(*) AS occurrences FROM ({_FORUM_UNION}) GROUP BY table_name, id),
+     v AS (SELECT table_name, 'primary_key' AS rule, 'id' AS column_name, id, NULL::BIGINT AS bad_value
+           FROM n WHERE id IS NOT NULL AND occurrences > 1
+           UNION ALL SELECT table_name, 'not_null', column_name, id, NULL FROM ({CHECK_NOT_NULL_SQL})
+           UNION ALL SELECT table_name, 'foreign_key', column_name, id, missing_value FROM ({CHECK_FOREIGN_KEYS_SQL}))
+SELECT v.table_name, rule, column_name, v.id AS row_id, bad_value, occurrences
+FROM v JOIN n ON n.table_name = v.table_name AND n.id IS NOT DISTINCT FROM v.id"""
+USER_NAME_VARIANTS_SQL = """
+WITH f AS (SELECT DISTINCT id, name, lower(trim(nfc_normalize(name), chr(32) || chr(9) || chr(10) || chr(13) || chr(160)))
+                  AS folded_name FROM users WHERE name IS NOT NULL)
+SELECT folded_name, list_sort(list(DISTINCT name)) AS variants, count(DISTINCT id) AS members, min(id) AS first_id
+FROM f GROUP BY folded_name HAVING count(DISTINCT name) > 1"""
 REPEATED_USER_NAMES_SQL = """
 SELECT name, count(DISTINCT id) AS members, min(id) AS resolved_id FROM users
 WHERE name IS NOT NULL GROUP BY name HAVING count(DISTINCT id) > 1"""
@@ -97,21 +120,28 @@ def check_not_null(forum: Forum) -> DataFrame:
     return _union(frames)
 
 
-def _missing_keys(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """Distinct non-NULL key values of the child that no parent row has."""
-    keys = child.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
-    return keys.join(parent.select(F.col("id").alias("value")), "value", "left_anti")
+def _key_rows(child: DataFrame, columns: list[str]) -> DataFrame:
+    """(id, column_name, value) for every non-NULL foreign key value, copies collapsed."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    return (once(child.select("id", *columns)).select("id", F.explode(cells).alias("key"))
+            .select("id", "key.*").filter(F.col("value").isNotNull()))
 
 
 def foreign_key_violations(forum: Forum) -> DataFrame:
-    """(table_name, column_name, id, missing_value) for every orphan key, once each."""
+    """(table_name, column_name, id, missing_value) for every orphan key, once each.
+
+    Copies are dropped before the join with the missing values, so nothing after
+    it needs the rows of one missing parent in one task.
+    """
     frames = []
-    for t, c, p in FOREIGN_KEYS:
-        missing = _missing_keys(forum.table(t), c, forum.table(p))
-        rows = (forum.table(t).select("id", F.col(c).alias("value"))
-                .join(missing, "value", "left_semi").distinct())
-        frames.append(rows.select(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                                  "id", F.col("value").alias("missing_value")))
+    for t in dict.fromkeys(child for child, _, _ in FOREIGN_KEYS):
+        keys = {c: p for child, c, p in FOREIGN_KEYS if child == t}
+        rows = _key_rows(forum.table(t), list(keys))
+        parents = _union([forum.table(p).select(F.lit(c).alias("column_name"), F.col("id").alias("value"))
+                          for c, p in keys.items()])
+        missing = rows.select("column_name", "value").distinct().join(parents, ["column_name", "value"], "left_anti")
+        frames.append(rows.join(missing, ["column_name", "value"], "left_semi").select(
+            F.lit(t).alias("table_name"), "column_name", "id", F.col("value").alias("missing_value")))
     return _union(frames)
 
 
@@ -125,20 +155,17 @@ def orphan_summary(forum: Forum) -> DataFrame:
 
     All eight keys always appear, with zeros when clean.
     """
-    frames = []
-    for t, c, p in FOREIGN_KEYS:
-        child = forum.table(t).select("id", F.col(c).alias("value"))
-        missing = _missing_keys(forum.table(t), c, forum.table(p))
-        orphans = (child.join(missing, "value", "left_semi").distinct()
-                   .agg(F.countDistinct("id").alias("rows"),
-                        F.countDistinct("value").alias("missing_parents"))
-                   .withColumn("table_name", F.lit(t)))
-        nulls = (child.filter(F.col("value").isNull()).agg(F.countDistinct("id").alias("null_keys"))
-                 .withColumn("table_name", F.lit(t)))
-        frames.append(orphans.join(nulls, "table_name").select(
-            "table_name", F.lit(c).alias("column_name"),
-            *[F.col(x).cast("long") for x in ("rows", "missing_parents", "null_keys")]))
-    return _union(frames)
+    orphans = foreign_key_violations(forum).groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("missing_value").alias("missing_parents"))
+    nulls = []
+    for t in dict.fromkeys(child for child, _, _ in FOREIGN_KEYS):
+        columns = [c for child, c, _ in FOREIGN_KEYS if child == t]
+        counts = once(forum.table(t).select("id", *columns)).agg(*[F.count(F.when(F.col(c).isNull(), 1)).alias(c)
+                                                                  for c in columns])
+        nulls.append(counts.select(F.lit(t).alias("table_name"), F.explode(
+            F.create_map(*[x for c in columns for x in (F.lit(c), F.col(c))])).alias("column_name", "null_keys")))
+    return _union(nulls).join(orphans, ["table_name", "column_name"], "left").na.fill(0).select(
+        "table_name", "column_name", "rows", "missing_parents", "null_keys")
 
 
 def forum_integrity_report(forum: Forum) -> DataFrame:

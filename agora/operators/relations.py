@@ -107,7 +107,7 @@ def _edge_members_for_question(edges: DataFrame, forum: Forum, question_id, edge
     question_id = check_key(question_id, "question_id")
     picked = once(edges.filter(key_equals("question_id", question_id)).select("id", "author_id"))
     return (picked.select(F.col("id").alias(edge_id), F.col("author_id").alias("id"))
-            .join(_members(forum), "id")
+            .join(project_entity(forum.users, "users"), "id").dropDuplicates([edge_id])
             .select(edge_id, "id", "name"))
 
 
@@ -115,7 +115,7 @@ def _edge_questions_for_member(edges: DataFrame, forum: Forum, author_id, edge_i
     author_id = check_key(author_id, "author_id")
     picked = once(edges.filter(key_equals("author_id", author_id)).select("id", "question_id"))
     return (picked.select(F.col("id").alias(edge_id), F.col("question_id").alias("id"))
-            .join(_questions(forum), "id")
+            .join(project_entity(forum.questions, "questions"), "id").dropDuplicates([edge_id])
             .select(edge_id, "id", "title", "body", "author_id"))
 
 

@@ -113,7 +113,7 @@ def unanswered_questions(forum: Forum) -> DataFrame:
     """Questions with no reply at all, with their like and follow counts."""
     questions = (forum.questions.select(F.col("id").alias("question_id"), "title", "author_id")
                  .dropDuplicates(["question_id"]))
-    answered = forum.replies.select("question_id").filter(F.col("question_id").isNotNull())
+    answered = forum.replies.select("question_id").filter(F.col("question_id").isNotNull()).distinct()
     open_questions = questions.join(answered, "question_id", "left_anti")
     likes = edge_counts(forum.question_likes, "likes")
     follows = edge_counts(forum.question_follows, "follows")
