@@ -1,113 +1,43 @@
 """Keep a table of like counts per question up to date with batches of new likes.
 
-The table is a set of parts under one folder, with a log that says which count:
-
-- ``parts/<part>`` holds one row per question with a number of likes. The first
-  part is the initial table; each merged batch adds a small part of its own, so
-  stored files are never rewritten.
-- ``log`` gets one file when a part is complete. It names the part and the
-  batches that the part holds.
-
-Readers add up the parts named in the log. A run that stops early leaves a part
-without log entry, which nobody reads; its batch can be merged again at any
-time, also after other batches. A batch that is in the log already is skipped,
-and if two runs merge it at once, readers take one of its parts.
-
-``compact_counts`` sums the parts into a new one. It becomes the table's new base
-with its log entry; older files stay for readers still using them.
+Each batch of likes is counted into a partition of its own, next to the counts
+that the table started with. Readers add the partitions up. A batch merged again
+replaces its partition, so it counts once however often it runs.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-COUNT_SCHEMA = "question_id bigint, number_of_likes bigint"
-# generation: 0 for a batch, else the number of the base, counted up by compaction.
-# A base has one entry per batch it holds and one with a NULL batch_id.
-LOG_SCHEMA = "part string, generation int, batch_id string"
-
-
-def _add_part(root: str, counts: DataFrame) -> str:
-    part = uuid.uuid4().hex
-    counts.selectExpr("CAST(question_id AS bigint) AS question_id", "number_of_likes").write.parquet(
-        f"{root}/parts/{part}")
-    return part
-
-
-def _publish(root: str, part: str, generation: int, batch_ids: DataFrame) -> None:
-    """Log a complete part; a single file makes all its entries visible at once."""
-    (batch_ids.select(F.lit(part).alias("part"), F.lit(generation).alias("generation"), "batch_id")
-     .coalesce(1).write.mode("append").parquet(f"{root}/log"))
-
-
-def _read_log(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/log")
+from agora.sources.additions import batch_fingerprint, read_batches, write_batch
 
-
-def _base(log: DataFrame):
-    """The newest base: its part and generation."""
-    return log.where("generation > 0").orderBy(F.desc("generation"), "part").first()
-
-
-def _counts_in(log: DataFrame, root: str) -> DataFrame:
-    """The counts of the newest base and of every batch it does not hold.
-
-    The names of these parts, one per batch since the last compaction, pass
-    through the driver; the counts do not.
-    """
-    base = _base(log)
-    held = log.where((F.col("part") == base["part"]) & F.col("batch_id").isNotNull()).select("batch_id")
-    later = (log.where("generation = 0").join(held, "batch_id", "left_anti")
-             .groupBy("batch_id").agg(F.min("part").alias("part")).collect())
-    paths = [f"{root}/parts/{part}" for part in [base["part"], *(row["part"] for row in later)]]
-    return (log.sparkSession.read.schema(COUNT_SCHEMA).parquet(*paths)
-            .groupBy("question_id").agg(F.sum("number_of_likes").alias("number_of_likes")))
+COUNTS = StructType().add("question_id", LongType()).add("number_of_likes", LongType())
+START = "start"
 
 
 def create_count_table(likes: DataFrame, root: str) -> None:
     """Start the table in a new folder: distinct like ids per non-NULL question_id."""
     counts = (likes.filter(F.col("question_id").isNotNull())
               .groupBy("question_id").agg(F.countDistinct("id").alias("number_of_likes")))
-    no_batch = likes.sparkSession.createDataFrame([(None,)], "batch_id string")
-    _publish(root, _add_part(root, counts), 1, no_batch)
+    write_batch(counts, root, START)
 
 
-def batch_fingerprint(batch: DataFrame) -> str:
-    """An id for a batch from its rows: row count and order-free hash sum."""
-    row = batch.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)")).alias("h")).first()
-    return f"batch-{row['n']}-{row['h'] or 0}"
-
-
-def merge_like_batch(spark: SparkSession, root: str, batch: DataFrame,
-                     batch_id: str | None = None) -> bool:
-    """Merge one batch of (question_id) like rows; returns False when already applied.
+def merge_like_batch(root: str, batch: DataFrame, batch_id: str | None = None) -> None:
+    """Merge one batch of (question_id) like rows, replacing what it added before.
 
     The batch id defaults to a fingerprint of its rows.
     """
-    batch_id = batch_id or batch_fingerprint(batch)
-    if not _read_log(spark, root).where(F.col("batch_id") == batch_id).isEmpty():
-        return False
     added = (batch.filter(F.col("question_id").isNotNull())
              .groupBy("question_id").agg(F.count(F.lit(1)).alias("number_of_likes")))
-    _publish(root, _add_part(root, added), 0, spark.createDataFrame([(batch_id,)], "batch_id string"))
-    return True
-
-
-def compact_counts(spark: SparkSession, root: str) -> None:
-    """Sum all parts into a new base, so that later reads open one part again."""
-    log = _read_log(spark, root)  # lists its files once: batches merged from now on stay out
-    part = _add_part(root, _counts_in(log, root))
-    held = log.select("batch_id").distinct()  # the NULL entry of the old base included
-    _publish(root, part, _base(log)["generation"] + 1, held)
+    write_batch(added, root, batch_id or batch_fingerprint(batch))
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row per question: question_id and number_of_likes."""
-    return _counts_in(_read_log(spark, root), root)
+    return (read_batches(spark, root, COUNTS).groupBy("question_id")
+            .agg(F.sum("number_of_likes").alias("number_of_likes")))
 
 
 def like_drafts(edge_drafts: DataFrame) -> DataFrame:
@@ -118,12 +48,9 @@ def like_drafts(edge_drafts: DataFrame) -> DataFrame:
 
 def like_counts_merge(spark: SparkSession, likes: DataFrame, edge_drafts: DataFrame,
                       root: str) -> DataFrame:
-    """Create the count table, merge the like drafts twice (the second run is
-    a no-op) and read the merged table back."""
+    """Create the count table, merge the like drafts and read the merged table back."""
     create_count_table(likes, root)
-    batch = like_drafts(edge_drafts)
-    merge_like_batch(spark, root, batch)
-    merge_like_batch(spark, root, batch)
+    merge_like_batch(root, like_drafts(edge_drafts))
     return read_counts(spark, root)
 
 

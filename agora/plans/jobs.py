@@ -277,12 +277,12 @@ def change_batch_check(spark, base_dir):
 
 def _import_once(spark, folder: str, drafts: DataFrame, resolve) -> DataFrame:
     """Add the accepted drafts below ``folder`` unless that was done before; return them."""
-    batch_id = count_merge.batch_fingerprint(drafts)
-    rows = additions.batch_rows(spark, folder, batch_id)
+    batch_id = additions.batch_fingerprint(drafts)
+    rows = additions.stored_batch(spark, f"{folder}/rows", batch_id)
     if rows is None:
         result = resolve()
-        additions.add_batch(spark, folder, batch_id, result.rows, result.rejected)
-        rows = additions.batch_rows(spark, folder, batch_id)
+        additions.write_batch(result.rejected, f"{folder}/rejected", batch_id)
+        rows = additions.write_batch(result.rows, f"{folder}/rows", batch_id)
     return rows
 
 

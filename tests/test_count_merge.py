@@ -35,49 +35,25 @@ def _files(root):
             for d, _, names in os.walk(local_path(root)) for f in names if f.startswith("part-")}
 
 
-def test_merge_adds_inserts_and_skips_a_batch_it_knows(spark, root):
+def test_merge_adds_inserts_and_counts_a_batch_once(spark, root):
     assert _counts(spark, root) == {1: 2, 2: 1, 70: 1}
     before = _files(root)
     batch = _batch(spark, 2, 9, 9, None)
-    assert count_merge.merge_like_batch(spark, root, batch)
-    assert _counts(spark, root) == {1: 2, 2: 2, 9: 2, 70: 1}
-    assert not count_merge.merge_like_batch(spark, root, batch)
-    assert _counts(spark, root) == {1: 2, 2: 2, 9: 2, 70: 1}
-    assert before.items() <= _files(root).items()  # stored files stay as they are
-
-
-@pytest.mark.parametrize("step", ["_add_part", "_publish"])
-def test_a_stopped_batch_can_be_retried_after_another(spark, root, monkeypatch, step):
-    work = getattr(count_merge, step)
-
-    def stop_after_part(*args):
-        if step == "_add_part":
-            work(*args)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch:
-        patch.setattr(count_merge, step, stop_after_part)
-        with pytest.raises(InterruptedError):
-            count_merge.merge_like_batch(spark, root, _batch(spark, 1), "a")
-    assert _counts(spark, root)[1] == 2
-    assert count_merge.merge_like_batch(spark, root, _batch(spark, 1), "b")
-    assert count_merge.merge_like_batch(spark, root, _batch(spark, 1), "a")
-    assert _counts(spark, root)[1] == 4
-
-
-def test_compaction_keeps_counts_and_known_batches(spark, root):
-    count_merge.merge_like_batch(spark, root, _batch(spark, 1, 5), "a")
     for _ in range(2):
-        count_merge.compact_counts(spark, root)
-        assert _counts(spark, root) == {1: 3, 2: 1, 5: 1, 70: 1}
-    assert not count_merge.merge_like_batch(spark, root, _batch(spark, 1, 5), "a")
-    count_merge.merge_like_batch(spark, root, _batch(spark, 5), "b")
-    assert _counts(spark, root) == {1: 3, 2: 1, 5: 2, 70: 1}
+        count_merge.merge_like_batch(root, batch)
+        assert _counts(spark, root) == {1: 2, 2: 2, 9: 2, 70: 1}
+    assert before.items() <= _files(root).items()  # files of other batches stay as they are
 
 
-def test_a_batch_merged_by_two_runs_at_once_counts_once(spark, root):
-    ids = spark.createDataFrame([("a",)], "batch_id string")
-    for _ in range(2):
-        part = count_merge._add_part(root, _batch(spark, 1).selectExpr("question_id", "1L AS number_of_likes"))
-        count_merge._publish(root, part, 0, ids)
-    assert _counts(spark, root)[1] == 3
+def test_a_stopped_batch_can_be_retried_after_another(spark, root):
+    # The first row is counted before the second one fails.
+    broken = _batch(spark, 1, 5).selectExpr("if(question_id = 5, raise_error('stopped'), question_id) AS question_id")
+    with pytest.raises(Exception, match="stopped"):
+        count_merge.merge_like_batch(root, broken, "a")
+    assert _counts(spark, root) == {1: 2, 2: 1, 70: 1}
+    count_merge.merge_like_batch(root, _batch(spark, 1), "b")
+    count_merge.merge_like_batch(root, _batch(spark, 1, 5), "a")
+    assert _counts(spark, root) == {1: 4, 2: 1, 5: 1, 70: 1}
+    count_merge.merge_like_batch(root, _batch(spark, 1), "b")
+    count_merge.merge_like_batch(root, _batch(spark), "c")
+    assert _counts(spark, root) == {1: 4, 2: 1, 5: 1, 70: 1}
