@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from agora.functions.keys import once_by_repeats
 from agora.operators import (consistency, cooccurrence, cores, count_merge, double_submits, graphs,
                              integrity, lookups, metrics, mutations, name_history, rankings,
-                             rating_model, recommendations, relations, reviews, search, similarity, sketches,
-                             social, threads)
+                             rating_model, recommendations, relations, reviews, search, shared_likers,
+                             similarity, sketches, social, threads)
 from agora.plans import batch_import, reports
 from agora.session import scratch_path
 from agora.sources import additions, io
@@ -404,6 +404,10 @@ def co_liked_questions(spark, base_dir):
     return cooccurrence.co_liked_questions(_forum(spark, base_dir))
 
 
+def questions_with_shared_likers(spark, base_dir):
+    return shared_likers.shared_likers(read_table(spark, base_dir, "question_likes"))
+
+
 # Search.
 def question_search_index(spark, base_dir):
     """The word index of all questions, stored for lookups of single words."""
