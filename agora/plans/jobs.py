@@ -16,7 +16,7 @@ from agora.functions.keys import once_by_repeats
 from agora.operators import (consistency, cooccurrence, cores, count_merge, double_submits, graphs,
                              integrity, lookups, metrics, mutations, name_history, rankings,
                              rating_model, recommendations, relations, reviews, search, shared_likers,
-                             similarity, sketches, social, threads)
+                             similarity, sketches, social, threads, topics)
 from agora.plans import batch_import, reports
 from agora.session import scratch_path
 from agora.sources import additions, io
@@ -408,6 +408,10 @@ def questions_with_shared_likers(spark, base_dir):
     return shared_likers.shared_likers(read_table(spark, base_dir, "question_likes"))
 
 
+def question_topics(spark, base_dir):
+    return topics.question_topics(read_table(spark, base_dir, "topic_likes"))
+
+
 # Search.
 def question_search_index(spark, base_dir):
     """The word index of all questions, stored for lookups of single words."""

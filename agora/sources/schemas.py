@@ -34,6 +34,9 @@ FORUM_SCHEMAS: dict[str, T.StructType] = {
 }
 FORUM_TABLES = tuple(FORUM_SCHEMAS)
 
+# Likes given while browsing by topic.
+TOPIC_LIKES = QUESTION_LIKES
+
 # Review form submissions; review_id is arrival order.
 REVIEWS = _struct(("review_id", _L), ("submitted_at", T.TimestampNTZType()), ("name", _S),
                   ("rating", _I), ("expertise", _S), ("review", _S))
@@ -47,6 +50,7 @@ EDGE_DRAFTS = _struct(("seq", _L), ("kind", _S), ("question_id", _L), ("author_i
 
 ALL_SCHEMAS: dict[str, T.StructType] = {
     **FORUM_SCHEMAS,
+    "topic_likes": TOPIC_LIKES,
     "reviews": REVIEWS,
     "user_changes": USER_CHANGES,
     "question_drafts": QUESTION_DRAFTS,
