@@ -1,4 +1,4 @@
-"""Questions liked by nearly the same members: a set-similarity join.
+"""Questions liked by largely the same members: a set-similarity join.
 
 Counting the common members of all pairs would pair up every two questions that
 anyone likes both of. Two sets as similar as asked must share one of their first
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from agora.plans.ordering import with_consecutive_ids
 from agora.sources.steps import StepTables
 
-SIMILARITY = 0.6
+# Two fifths of all members who like either question like both.
+SIMILARITY = 0.4
 MIN_LIKERS = 3
 
 # SQL for the same answer, used to test the operator (DuckDB dialect).
