@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agora.functions.keys import once_by_repeats
 from agora.operators import (consistency, cooccurrence, cores, count_merge, double_submits, graphs,
-                             integrity, lookups, metrics, mutations, name_history, rankings,
+                             integrity, lookups, metrics, mutations, name_history, name_repairs, rankings,
                              rating_model, recommendations, relations, reviews, search, shared_likers,
                              similarity, sketches, social, threads, topics)
 from agora.plans import batch_import, reports
@@ -425,6 +425,12 @@ def question_draft_matches(spark, base_dir):
                                read_table(spark, base_dir, "question_drafts"), DEFAULT_TOP_N)
 
 
+def draft_author_repairs(spark, base_dir):
+    """For draft authors that no member is called exactly, the member most likely meant."""
+    return name_repairs.draft_author_repairs(
+        *(read_table(spark, base_dir, t) for t in ("users", "question_drafts", "reply_drafts")))
+
+
 # Threads and member graphs.
 def reply_depth(spark, base_dir):
     return threads.reply_depth(_forum(spark, base_dir))
