@@ -10,12 +10,18 @@ are read from the files in ``license_texts``, one per SPDX identifier.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
+from hashlib import sha256
 from importlib.resources import files
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agora.llm.words import text_chunks
+
 # Spellings that mean the same in a licence.
 EQUIVALENT_SPELLINGS = {
     "licence": "license", "licenced": "licensed", "sublicence": "sublicense", "acknowledgement": "acknowledgment",
@@ -116,29 +122,58 @@ def _bsd_forms(text: str, clauses: str) -> list[str]:
     return forms
 
 
-# A line that starts so is a copyright line, unless a licence's own sentence goes on there.
-_COPYRIGHT_LINE = (
-    r"(?m)^\W*(?:copyright\b(?!\W+(?:also|and|are|disclaimer|doctrines|holders?|if|interest|law|license|like|line|notices?"
-    r"|of|on|or|owner|ownership|patent|permission|resulting|statement|the\W+(?:software|library|program)|those|treaty)\b)"
-    r"|©|\(c\)(?!\W+(?:representations|the|under|you)\b)).*$")
+_WORD = re.compile(r"[^\W_]+")
+# Licences' own sentences that have such a word after "copyright" or "(c)" at the start of a line.
+_AFTER_COPYRIGHT = frozenset(
+    "also and are disclaimer doctrines holder holders if interest law license like line notice notices of on or owner "
+    "ownership patent permission resulting statement those treaty".split())
+_AFTER_COPYRIGHT_THE = frozenset(("software", "library", "program"))
+_AFTER_C = frozenset(("representations", "the", "under", "you"))
+_ONE_WORD = {k: v for k, v in EQUIVALENT_SPELLINGS.items() if k.isalpha()}
+_MORE_WORDS = [(f" {k.replace('-', ' ')} ", f" {v} ") for k, v in EQUIVALENT_SPELLINGS.items() if not k.isalpha()]
+
+
+def _is_copyright_line(line: str, words: list[str]) -> bool:
+    """Whether a lower-case line names a copyright holder."""
+    following = words[1] if len(words) > 1 else ""
+    if words[0] == "copyright":
+        return following not in _AFTER_COPYRIGHT and not (
+            following == "the" and not _AFTER_COPYRIGHT_THE.isdisjoint(words[2:3]))
+    before, _, after = line.partition(words[0])
+    return "©" in before or (words[0] == "c" and before.endswith("(") and after.startswith(")")
+                             and following not in _AFTER_C)
+
+
+def _standard(words: str) -> str:
+    """Words with spellings of several words made equal."""
+    padded = f" {words} "
+    for spelling, standard in _MORE_WORDS:
+        padded = padded.replace(spelling, standard)
+    return padded[1:-1]
+
+
+def canonical_lines(text: str | None) -> list[str]:
+    """The words of each line in their standard spelling, without empty and copyright lines."""
+    lines = []
+    for line in (text or "").lower().splitlines():
+        words = _WORD.findall(line)
+        if words and not _is_copyright_line(line, words):
+            lines.append(" ".join([_ONE_WORD.get(w, w) for w in words]))
+    return lines
 
 
-def canonical_digest(text: Column) -> Column:
-    """SHA-256 of the canonical form; null when nothing is left of the text."""
-    form = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, " ")
-    form = F.concat(F.lit(" "), F.regexp_replace(form, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    for spelling, standard in EQUIVALENT_SPELLINGS.items():
-        plain = spelling.replace("-", " ")
-        form = F.replace(form, F.lit(f" {plain} "), F.lit(f" {standard} "))
-    form = F.trim(form)
-    return F.when(form != "", F.sha2(form, 256))
+def _digest(form: str) -> bytes:
+    return sha256(_standard(form).encode("utf-8", "replace")).digest()
 
 
 def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] | None = None) -> DataFrame:
     """``license`` and ``digest`` of the known texts, one row per digest."""
-    rows = spark.createDataFrame(licenses or [*KNOWN_LICENSES, *full_texts()], "license string, text string")
-    return (rows.select("license", canonical_digest(F.col("text")).alias("digest"))
-            .where("digest IS NOT NULL").groupBy("digest").agg(F.min("license").alias("license")))
+    found: dict[bytes, str] = {}
+    for name, text in licenses or [*KNOWN_LICENSES, *full_texts()]:
+        if lines := canonical_lines(text):
+            digest = _digest(" ".join(lines))
+            found[digest] = min(name, found.get(digest, name))
+    return spark.createDataFrame([(n, bytearray(d)) for d, n in found.items()], "license string, digest binary")
 
 
 def license_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -148,12 +183,27 @@ def license_matches(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", t
     counts the lines that are. Null and empty texts match nothing. Rows
     repeated under one id count together. Documents without a match have no row.
     """
-    line = F.explode(F.split(F.col(text_col), r"\R"))
-    texts = docs.where(F.col(text_col).isNotNull())
-    whole = texts.select(F.col(id_col).alias("id"), canonical_digest(F.col(text_col)).alias("digest"),
-                         F.lit(True).alias("whole"))
-    lines = (texts.select(F.col(id_col).alias("id"), line.alias("line"))
-             .select("id", canonical_digest(F.col("line")).alias("digest"), F.lit(False).alias("whole")))
-    return (whole.union(lines).join(known, "digest").groupBy("id", "license")
-            .agg(F.max("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("notices"))
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, texts in text_chunks(batches, "text"):
+            rows, found, whole, times = [], [], [], []
+            for row, text in enumerate(texts):
+                lines = canonical_lines(text)
+                counted = Counter(lines)
+                if lines:
+                    found.append(_digest(" ".join(lines)))
+                found += map(_digest, counted)
+                whole += [True] * bool(lines) + [False] * len(counted)
+                times += [0] * bool(lines) + list(counted.values())
+                rows += [row] * (len(counted) + bool(lines))
+            ids = batch.column(batch.schema.get_field_index("id")).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [ids, pa.array(found, pa.binary()), pa.array(whole, pa.bool_()), pa.array(times, pa.int64())],
+                ["id", "digest", "whole", "times"])
+
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
+    id_type = source.schema["id"].dataType.simpleString()
+    # The known licences are as many as the package or the caller lists, whatever the size of the corpus.
+    return (source.mapInArrow(digests, f"id {id_type}, digest binary, whole boolean, times long")
+            .join(F.broadcast(known), "digest").groupBy("id", "license")
+            .agg(F.max("whole").alias("whole_text"), F.sum("times").alias("notices"))
             .withColumnRenamed("id", id_col))
