@@ -8,10 +8,10 @@ whose lead is too small for its length is rejected as unclear.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ CLEAR_CHARS = 200
 DICTIONARY_BYTES = 30_000
 LEVEL = 6
 SHORT_LEVEL = 12
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def plain_letters(text: str | None) -> str:
@@ -39,17 +39,18 @@ def train_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
                        docs_per_lang: int = SAMPLE_DOCS, chars_per_doc: int = SAMPLE_CHARS) -> dict[str, bytes]:
     """A dictionary per language from a bounded sample of labelled texts.
 
-    About ``docs_per_lang`` texts per language, drawn by a hash of the text,
-    give ``chars_per_doc`` characters each. Rows without text or language
-    are not used.
+    About ``docs_per_lang`` different texts per language, drawn by a hash of
+    the text, give ``chars_per_doc`` characters each. A language with fewer
+    texts gives all, and copies count once. Rows without text or language are
+    not used.
     """
     usable = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "text IS NOT NULL AND lang IS NOT NULL")
-    counts = usable.groupBy("lang").count()
+    counts = usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 12) / 2.0 ** 52
     rows = (usable.select("lang", F.substring("text", 1, chars_per_doc).alias("sample"), draw.alias("draw"))
-            .join(counts, "lang").where(F.col("draw") * F.col("count") < docs_per_lang)
-            .orderBy("lang", "draw", "sample").select("lang", "sample").collect())
+            .join(counts, "lang").where(F.col("draw") * F.col("texts") < docs_per_lang)
+            .distinct().orderBy("lang", "draw", "sample").select("lang", "sample").collect())
     samples: dict[str, list[str]] = {}
     for row in rows:
         samples.setdefault(row.lang, []).append(plain_letters(row["sample"]))
@@ -87,7 +88,7 @@ def closest_language(text: str | None, sets: tuple[Compressors, Compressors]) ->
     best, lang = sizes[0]
     second = sizes[1][0] if len(sizes) > 1 else sum(map(len, pieces)) + best
     score = (second - best) / second
-    return lang, score, score >= MIN_SCORE or len(letters) < CLEAR_CHARS
+    return lang, score, score >= MIN_SCORE or (len(letters) < CLEAR_CHARS and score > 0)
 
 
 def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: str = "doc_id",
@@ -95,8 +96,9 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], id_col: s
     """One row per row of ``docs``: id, ``lang_pred``, ``score`` and ``clear``.
 
     A text that is null or has no letter is ``und`` with score 0 and not clear.
-    ``clear`` is also false when the lead is below ``MIN_SCORE``; texts under
-    ``CLEAR_CHARS`` letters are too short for a lead to tell and stay clear.
+    ``clear`` is also false when the lead is below ``MIN_SCORE``. Under
+    ``CLEAR_CHARS`` letters, where one byte may be all there is to win, any lead
+    is clear. A tie never is.
     """
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = compressors(dictionaries)
