@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from string import ascii_letters, digits
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -29,14 +30,16 @@ HEXADECIMAL = re.compile(r"[0-9a-f]{24,}")
 ASSIGNMENT_NAMES = ("passw", "secret", "token", "api")
 KINDS = ("assign", "access", "hex", "novel")
 
-# Ends right before a string: a sensitive word, or a name with such a word in it and a separator.
-# In a name like dbClientSecret or DB_CLIENT_SECRET, a word starts at a change of case or after "_".
-SENSITIVE = re.compile(
+# A word starts after anything but a letter, or at a change of case as in dbClientSecret.
+_SENSITIVE_WORD = (
     r"(?-i:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))"
     r"(?:api|access|auth\w*|bearer|client|credentials?|encryption|license|master|passphrase|private"
-    r"|pwd|secret|session|shared|sign\w*|ssh|token)"
-    r"(?:[ _-]?(?:key|id|code|token|secret)?\b[\"']?[ \t]*(?:is|[:=>]+)?|[\w-]*[\"']?[ \t]*[:=>]+)"
-    r"[ \t]*[\"']?\Z", re.IGNORECASE | re.ASCII)
+    r"|pwd|secret|session|shared|sign\w*|ssh|token)")
+SENSITIVE_NAME = re.compile(_SENSITIVE_WORD, re.IGNORECASE | re.ASCII)
+SENSITIVE_PHRASE = re.compile(
+    _SENSITIVE_WORD + r"[ _-]?(?:key|id|code|token|secret)?\b[\"']?[ \t]*(?:is|[:=>]+)?[ \t]*[\"']?\Z",
+    re.IGNORECASE | re.ASCII)
+NAME_CHARS = ascii_letters + digits + "_-"
 SEPARATED = re.compile(r"(?:[:=>]|\bis)[ \t]*[\"']?\Z", re.IGNORECASE)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 # Names and words that stand near credentials without being any.
@@ -70,6 +73,19 @@ def novelty(candidate: str, before: str, after: str) -> float:
     return (len(primed.compress(raw)) - len(primed.compress(b""))) / len(raw)
 
 
+def names_a_secret(before: str) -> bool:
+    """Whether ``before`` ends in a sensitive word, or gives a value to a name with such a word in it."""
+    if SENSITIVE_PHRASE.search(before):
+        return True
+    given = (before[:-1] if before.endswith(("'", '"')) else before).rstrip(" \t")
+    name = given.rstrip(":=>")
+    if name == given:
+        return False
+    name = name.rstrip(" \t")
+    name = name[:-1] if name.endswith(("'", '"')) else name
+    return bool(SENSITIVE_NAME.search(name[len(name.rstrip(NAME_CHARS)):]))
+
+
 def find_secrets(text: str | None) -> list[Span]:
     """All secrets of one text, by start and kind. Spans of known formats never change."""
     if not text:
@@ -83,14 +99,22 @@ def find_secrets(text: str | None) -> list[Span]:
         spans += [Span(m.start(), "access", m.end()) for m in ACCESS_KEY.finditer(text)
                   if len(m[0]) >= 20]
     spans += [Span(m.start(), "hex", m.end()) for m in HEXADECIMAL.finditer(text)]
+    # Strings and known spans are walked together in text order.
+    known = iter(sorted(spans))
+    span, reach, since = next(known, None), 0, 0
     for m in CANDIDATE.finditer(text):
         word = m[0]
-        if word.isdigit():
-            continue
-        if any(s.start < m.end() and m.start() < s.end for s in spans):
+        before = text[since:m.start()]
+        since = m.start()
+        while span and span.start < m.end():
+            reach = max(reach, span.end)
+            span = next(known, None)
+        if word.isdigit() or reach > m.start():
             continue
-        near = text[max(0, m.start() - 60):m.start()]
-        if not SENSITIVE.search(near):
+        # No phrase is longer than three words, whatever their length.
+        words = before.rsplit(None, 3)
+        near = before[len(words[0]):] if len(words) > 3 else before
+        if not names_a_secret(near):
             continue
         # Long words of prose are as new as keys, so one is measured only where a value is given.
         if re.fullmatch(r"[A-Za-z]?[a-z/-]+|[A-Z/-]+", word) and not SEPARATED.search(near):
