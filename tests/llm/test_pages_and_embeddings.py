@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+from itertools import combinations
 
 import numpy as np
 
@@ -105,3 +107,39 @@ def test_only_whole_names_mark_skipped_parts(spark):
     df = spark.createDataFrame([(i, f"http://h{i}.example/", p) for i, p in enumerate(pages)],
                                "page_id long, url string, html string")
     assert {r.text for r in html_extraction.extract_main_text(df).collect()} == {"Text"}
+
+
+def test_optional_blocks_and_repeated_articles(spark):
+    story = "<div class=welcome>Welcome to us</div>{}<div class=story><p>{}</p></div><div class=end>See you</div>"
+    extra = ("", "<section class=tip>Read more tomorrow</section>", "<div class=gift>Free today</div>")
+    texts = [prose(i, 30) for i in range(30)]
+    rows = [(f"http://one.example/{i}", story.format(extra[i % 10 % 3], t), t) for i, t in enumerate(texts)]
+    article = f"<article><p>{texts[0]}</p></article>"
+    rows += [(f"http://two.example/{d}", f"<div class=date>{d}</div>{article}", texts[0]) for d in ("Monday", "Tuesday")]
+    rows += [("http://three.example/", f"<div class='ad-slot'>Buy one</div>{article}", texts[0])]
+    rows += [("http://four.example/", f"<div class=story>{texts[1]}</div>", texts[1])] * 3
+    rows += [("http://five.example/", "<div>" * 3000 + texts[2] + "<div>a</div><div>b</div>" * 20_000, None)]
+    df = spark.createDataFrame([(i, *r[:2]) for i, r in enumerate(rows)], "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_extraction.extract_main_text(df.repartition(3)).collect()}
+    assert [got[i] for i in range(len(rows) - 1)] == [r[2] for r in rows[:-1]]
+    assert got[len(rows) - 1].startswith(texts[2]) and got[len(rows) - 1].count("b") >= 20_000
+
+
+def largest_match(a, b, x=0, y=0):
+    """Size of the best match by trying every ordered choice of children."""
+    if a[x][1] != b[y][1]:
+        return 0
+    left, right = ([i for i, (p, _) in enumerate(t) if p == n] for t, n in ((a, x), (b, y)))
+    return 1 + max(sum(largest_match(a, b, c, d) for c, d in zip(some, others))
+                   for n in range(min(len(left), len(right)) + 1)
+                   for some in combinations(left, n) for others in combinations(right, n))
+
+
+def test_tree_matching_is_largest():
+    rng = random.Random(5)
+    for _ in range(150):
+        a, b = ([(-1, "r"), *((rng.randrange(max(0, i - 4), i), rng.choice("xy")) for i in range(1, rng.randint(2, 9)))]
+                for _ in range(2))
+        match = html_extraction.match_trees(a, b)
+        assert len(match) == len(set(match.values())) == largest_match(a, b)
+        assert all(a[x][1] == b[y][1] and (x == 0 or match[a[x][0]] == b[y][0]) for x, y in match.items())
