@@ -30,6 +30,11 @@ def sf_small() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def sf_large() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def sf_tiny() -> str:
     return os.path.join(data_root(), "sf0.001")
