@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import re
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -172,6 +173,23 @@ def test_near_duplicates_on_made_up_bodies(spark):
     assert (1, 3) in got and (5, 6) in got and (1, 2) in got
 
 
+def test_near_duplicates_do_not_broadcast_the_texts(spark, tmp_path, capsys):
+    # Made-up bodies that take little room as a file but hold many runs of words.
+    spark.range(2000).selectExpr(
+        "id", "CAST(NULL AS STRING) AS title", "CAST(NULL AS BIGINT) AS author_id",
+        "array_join(transform(sequence(id, id + 300), i -> string(i)), ' ') AS body").write.parquet(f"{tmp_path}/questions")
+    questions = spark.read.parquet(f"{tmp_path}/questions")
+    forum = Forum(users=None, questions=questions, replies=None, question_follows=None, question_likes=None)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4m")
+    try:
+        similarity.near_duplicate_questions(forum).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    sent = re.findall(r"BroadcastExchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert not [columns for columns in sent if re.search(r"\bs[ab]#", columns)]
+
+
 def test_near_duplicates_on_questions(spark, sf_small):
     questions = _table(sf_small, "questions")
     exact = _near_duplicates_by_brute_force(dict(zip(questions.id, questions.body)))
