@@ -4,12 +4,14 @@ Counting the common members of all pairs would pair up every two questions that
 anyone likes both of. Two sets as similar as asked must share one of their first
 few members, in any fixed order, and be of similar size. The order puts members
 with few likes first, so only questions that share a rarely seen member become
-candidates. Equal sets are folded to one question before the search.
+candidates. All members they share beyond these first ones are among the last
+few of one of them, so most candidates are ruled out before their whole sets
+are compared. Equal sets are folded to one question before the search.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.plans.ordering import with_consecutive_ids
@@ -33,6 +35,17 @@ FROM c JOIN u x ON x.q = qa JOIN u y ON y.q = qb WHERE common / (x.n + y.n - com
 UNION ALL SELECT first, q, n, 1.0 FROM r WHERE q <> first"""
 
 
+def may_be_similar(similarity: float) -> Column:
+    """Whether two sets of ``size`` and ``other_size`` can be so similar if their leading members have ``shared`` in common.
+
+    All other common members come after the leading ones of the same set, so
+    there are no more of them than that set has left.
+    """
+    left = F.ceil(F.greatest("size", "other_size") * F.lit(similarity) - 1e-9) - 1
+    needed = (F.col("size") + F.col("other_size")) * F.lit(similarity / (1 + similarity))
+    return F.col("shared") + left >= needed - 1e-9
+
+
 def shared_likers(likes: DataFrame, similarity: float = SIMILARITY, min_likers: int = MIN_LIKERS) -> DataFrame:
     """Pairs of questions whose sets of likers have a Jaccard similarity of ``similarity`` or more.
 
@@ -61,7 +74,8 @@ def shared_likers(likes: DataFrame, similarity: float = SIMILARITY, min_likers:
     two = leading.select("member", F.col("question").alias("other"), F.col("size").alias("other_size"))
     close = F.least("size", "other_size") >= F.greatest("size", "other_size") * F.lit(similarity) - 1e-9
     candidates = store.keep(one.join(two, "member").filter("question < other").filter(close)
-                            .select("question", "other", "size", "other_size").distinct())
+                            .groupBy("question", "other", "size", "other_size").agg(F.count("*").alias("shared"))
+                            .filter(may_be_similar(similarity)).drop("shared"))
     other = placed.select(F.col("question").alias("other"), "member")
     common = (candidates.join(placed.select("question", "member"), "question").join(other, ["other", "member"])
               .groupBy("question", "other", "size", "other_size").agg(F.count("*").alias("common_likers")))

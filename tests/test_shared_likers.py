@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from agora.operators.shared_likers import shared_likers
+from agora.operators.shared_likers import may_be_similar, shared_likers
 from agora.sources.schemas import QUESTION_LIKES
 
 
@@ -33,3 +33,9 @@ def test_equals_comparing_all_pairs(spark):
         assert {(r.question_id, r.similar_id, r.similarity) for r in got} == expected
         assert len(got) == len(expected) > 30
     assert shared_likers(likes.limit(0)).count() == 0
+
+
+def test_few_shared_leading_members_rule_a_pair_out(spark):
+    # Two sets of ten need six common members for 0.4; three can follow the leading seven.
+    pairs = spark.createDataFrame([(10, 10, n) for n in range(1, 8)] + [(3, 3, 1)], "size long, other_size long, shared long")
+    assert {tuple(r) for r in pairs.filter(may_be_similar(0.4)).collect()} == {(10, 10, n) for n in range(3, 8)} | {(3, 3, 1)}
