@@ -4,7 +4,8 @@ A member's core number is found without peeling the graph layer by layer: it
 starts at the member's number of links and falls to the largest k for which k
 linked members have at least k themselves. Once no number falls, all are exact.
 Every round counts links per member and number first, so a member linked to a
-third of all others costs a few rows.
+third of all others costs a few rows. Long lists of members are met by merge joins:
+broadcast, they would pass through Spark's driver in every round.
 """
 
 from __future__ import annotations
@@ -30,11 +31,11 @@ def core_numbers(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
         stirred = pairs.join(state.where("fell").select(F.col("node").alias("other")), "other", "left_semi").select(
             "node").distinct()
         levels = (pairs.join(stirred, "node", "left_semi")
-                  .join(state.select(F.col("node").alias("other"), F.col("core").alias("level")), "other")
+                  .join(state.select(F.col("node").alias("other"), F.col("core").alias("level")).hint("merge"), "other")
                   .groupBy("node", "level").agg(F.count("*").alias("n"))
                   .withColumn("reached", F.sum("n").over(downward))
                   .groupBy("node").agg(F.max(F.least("level", "reached")).alias("bound")))
-        fallen = store.keep(state.join(levels, "node", "left").select(
+        fallen = store.keep(state.join(levels.hint("merge"), "node", "left").select(
             "node", "links", F.least("core", "bound").alias("core"),
             F.coalesce(F.col("bound") < F.col("core"), F.lit(False)).alias("fell")))
         store.keep_only(pairs, fallen)

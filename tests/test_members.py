@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
+from agora.operators import cores
 from agora.operators.cores import core_numbers
 from agora.operators.graphs import reply_links
 from agora.operators.name_history import names_at, user_name_history
@@ -59,3 +61,15 @@ def test_cores_equal_peeling(spark, sf_small):
     stored = [(r.src, r.dst) for r in reply_links(load_forum(spark, sf_small)).collect()]
     assert {tuple(r) for r in jobs.user_reply_cores(spark, sf_small).collect()} == plain_cores(stored)
     assert core_numbers(spark.createDataFrame([], "src long, dst long")).count() == 0
+
+
+def test_core_rounds_broadcast_no_list_of_all_members(spark, monkeypatch):
+    written = []
+    keep = cores.StepTables.keep
+    monkeypatch.setattr(cores.StepTables, "keep", lambda store, df: written.append(df) or keep(store, df))
+    core_numbers(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long"))
+    rounds = [df._jdf.queryExecution().executedPlan().toString() for df in written if "fell" in df.columns][1:]
+    assert rounds
+    for plan in rounds:
+        assert re.search(r"SortMergeJoin \[node#\d+L?\], \[node#\d+L?\], LeftOuter", plan), plan
+        assert re.search(r"SortMergeJoin \[other#\d+L?\], \[other#\d+L?\], Inner", plan), plan
