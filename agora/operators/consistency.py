@@ -5,6 +5,10 @@ distance. Members, questions and edges settle in one pass each, in the order in
 which they name one another. Replies also name replies: each looks at its
 nearest ancestors first and then, as these know about theirs, at twice as many
 in every round, so a thread of any depth settles in few rounds.
+
+Rows of likes and follows are short, so adaptive execution, which sizes tasks by
+compressed bytes, would sort very many of them in one task. Joins of long tables
+therefore keep all their partitions, and a task's memory doesn't grow with the table.
 """
 
 from __future__ import annotations
@@ -14,12 +18,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.functions.keys import once, once_by_repeats
+from agora.functions.keys import once
 from agora.sources.forum import Forum
 from agora.sources.io import write_table
 from agora.sources.schemas import FOREIGN_KEYS, FORUM_TABLES, REQUIRED_COLUMNS
 from agora.sources.steps import StepTables
 
+ROWS_PER_TASK = 250_000
+
+
+def _spread(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """``df`` in as many partitions by ``key`` as a join with a table of ``rows`` rows needs.
+
+    Spark deals the other side alike and doesn't merge the partitions.
+    """
+    if rows <= ROWS_PER_TASK:
+        return df
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, rows // ROWS_PER_TASK + 1), key)
+
 
 def _lacks_value(table: str):
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED_COLUMNS[table]])
@@ -33,10 +50,13 @@ def _judged(forum: Forum, table: str, parents: dict[str, DataFrame]) -> DataFram
     """
     keys = [(c, p) for t, c, p in FOREIGN_KEYS if t == table and p in parents]
     columns = dict.fromkeys(["id", *[c for t, c, _ in FOREIGN_KEYS if t == table]])
-    rows = once(forum.table(table).select(*columns, _lacks_value(table).alias("direct")))
+    size = forum.table(table).count()
+    rows = once(_spread(forum.table(table).select(*columns, _lacks_value(table).alias("direct")), "id", size))
     rows = rows.withColumn("gone", F.col("direct"))
     for column, parent in keys:
         state = parents[parent].select(F.col("id").alias(column), F.col("gone").alias("parent_gone"))
+        if parent != table:  # most rows may have no parent of their own kind, a skew that adaptive execution splits
+            state = _spread(state, column, size)
         missing = F.col(column).isNotNull() & F.col("parent_gone").isNull()
         rows = rows.join(state, column, "left").withColumns({
             "direct": F.col("direct") | missing,
@@ -88,8 +108,16 @@ def write_consistent_copy(spark: SparkSession, forum: Forum, target_dir: str) ->
     left_out = store.keep(left_out_rows(store, forum))
     store.keep_only(left_out)
     for table in FORUM_TABLES:
+        rows = forum.table(table)
+        size = rows.count()
         ids = left_out.where(F.col("table_name") == table).select(F.col("row_id").alias("id"), "direct")
-        rows = once_by_repeats(forum.table(table))
-        write_table(rows.join(ids, "id", "left_anti"), target_dir, table)
-        once(forum.table(table).join(ids, "id")).write.parquet(f"{target_dir}/quarantine/{table}.parquet")
+        # Written first, so that their real size decides whether all rows must be shuffled to meet them.
+        repeated = store.keep(_spread(rows.select("id"), "id", size).groupBy("id").count().where("count > 1")
+                              .join(ids, "id", "left_anti").select("id"))
+        apart = store.keep(repeated.union(ids.select("id")))
+        single = rows.join(_spread(apart, "id", size), "id", "left_anti")
+        copies = once(rows.join(_spread(repeated, "id", size), "id", "left_semi"))
+        write_table(single.unionByName(copies), target_dir, table)
+        once(rows.join(_spread(ids, "id", size), "id")).write.parquet(f"{target_dir}/quarantine/{table}.parquet")
+    store.keep_only(left_out)
     return left_out

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from agora.operators import consistency
 from agora.operators.consistency import write_consistent_copy
 from agora.session import scratch_path
 from agora.sources.forum import Forum, load_forum
@@ -79,3 +81,22 @@ def test_long_chains_and_cycles(spark):
 
 def test_empty_tables(spark):
     assert not check(spark, Forum(**{t: spark.createDataFrame([], s) for t, s in FORUM_SCHEMAS.items()}))
+
+
+def test_tasks_stay_small_in_long_tables(spark, monkeypatch):
+    monkeypatch.setattr(consistency, "ROWS_PER_TASK", 100)
+    edges = [(i, i % 50, i % 40) for i in range(4000)] + [(7, 7, 7)]
+    rows = dict(users=[(i, "a") for i in range(49)], questions=[(i, "t", "b", 1) for i in range(40)], replies=[],
+                question_follows=[], question_likes=edges)
+    forum = Forum(**{t: spark.createDataFrame(r, FORUM_SCHEMAS[t]) for t, r in rows.items()})
+    target = scratch_path(spark, "consistent-test")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with tables too long to broadcast
+    try:
+        assert write_consistent_copy(spark, forum, target).count() == 80
+    finally:
+        spark.conf.set(threshold, before)
+    files = load_copy(spark, target).question_likes.groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in files) == 3920
+    assert max(r["count"] for r in files) < 400
