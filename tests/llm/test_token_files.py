@@ -9,6 +9,8 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from agora.llm.token_files import WordEncoder, pack, read_token_files, unpack, write_token_files
 from agora.session import scratch_path
@@ -35,6 +37,29 @@ def test_words_encode_like_whole_texts(text):
 test_words_encode_like_whole_texts.encoder = WordEncoder(WORDS)
 
 
+def test_case_and_punctuation_make_no_new_word():
+    encoder = WordEncoder(WORDS)
+    encoder.encode(["Word, word. WORD"])
+    assert encoder.known.keys() == {"word", ",", "."}
+
+
+def test_odd_letters_and_marks_encode_like_whole_texts():
+    encoder = WordEncoder(WORDS)
+    # Made up: marks that compose only in lower case, a final sigma, a new capital letter, special tokens as text.
+    for text in [*ODD, "J\u030c, j\u030c", "ΑΣ, ΟΔΟΣ.", "x\ua7cb, \ua7cb\u0264", "<|ENDOFTEXT|>, a<|endoftext|>.b", "a_b, _c_.",
+                 "we'll, WE'LL l'eau 'tis", "(a), [b]; c²,½", None, ""]:
+        ids = np.frombuffer(encoder.encode([text])[0], "<u4").tolist()
+        assert ids == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, text
+
+
+def test_tokenizers_that_keep_case_and_punctuation_see_whole_words(tmp_path):
+    tokenizer = Tokenizer(WordLevel({"?": 0, "Tea,": 1, "tea": 2}, unk_token="?"))
+    tokenizer.pre_tokenizer = WhitespaceSplit()
+    tokenizer.save(str(tmp_path / "words.json"))
+    ids = WordEncoder(str(tmp_path / "words.json")).encode(["Tea, tea tea,"])[0]
+    assert np.frombuffer(ids, "<u4").tolist() == [1, 2, 0]
+
+
 def test_files_hold_every_document_in_order(spark, odd_docs, odd_texts, no_docs):
     texts = [(i, t) for i, t in odd_texts.items()] + [(100 + i, t) for i, t in enumerate(ODD)]
     docs = odd_docs.select("doc_id", "text", "id", "n_chars").union(
